@@ -144,7 +144,7 @@ def _crossing_sql(px: str, py: str) -> str:
     # Ray to +x: the edge straddles the horizontal through p and meets it right of p.
     return (
         f"((e.a.y > {py}) != (e.b.y > {py})) AND "
-        f"({px} < e.a.x + ({py} - e.a.y) * (e.b.x - e.a.x) / (e.b.y - e.a.y))"
+        f"({px} < e.a.x + try_divide(({py} - e.a.y) * (e.b.x - e.a.x), e.b.y - e.a.y))"
     )
 
 

@@ -15,6 +15,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "litte
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -26,8 +27,29 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "litte
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (pandas functions run there).
+
+    The package folder is zipped once per Spark context and added with
+    ``addPyFile``, so jobs work without installing the package on workers.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_litterscope_shipped", False):
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="litterscope-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(out_dir, "litterscope"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir)
+    )
+    sc.addPyFile(archive)
+    sc._litterscope_shipped = True
+
+
 def configure(spark: SparkSession) -> None:
     """Session settings every job relies on (idempotent)."""
+    ship_package(spark)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from litterscope.schemas import RAW_TABLES
+from litterscope.session import configure
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -16,6 +17,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     Declaring the schema keeps column types stable whatever the files hold and
     lets Spark prune columns and push filters into the Parquet scan.
     """
+    configure(spark)
     schema = RAW_TABLES[name]
     return spark.read.schema(schema).parquet(os.path.join(root, f"{name}.parquet"))
 
