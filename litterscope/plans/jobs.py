@@ -453,3 +453,72 @@ def litter_by_state_and_type(spark: SparkSession, root: str) -> DataFrame:
     tt = t.trash_type.select(F.col("id").alias("id_ref_trash_type_fk"), F.col("name").alias("_name"))
     j = s.join(tt, "id_ref_trash_type_fk", "left").withColumn("type_name", F.coalesce("_name", F.lit(features.NO_TYPE)))
     return j.groupBy("state_code", "type_name").agg(F.countDistinct("id").alias("n"))
+
+
+# ---------------------------------------------------------------- named-river jobs
+
+
+def _projected_fixes(t) -> DataFrame:
+    from litterscope.operators.named_river import project_on_named_river
+
+    fixes = (
+        t.trajectory_point.where(
+            F.col("the_geom.x").isNotNull() & F.col("the_geom.y").isNotNull() & F.col("id_ref_campaign_fk").isNotNull()
+        )
+        .dropDuplicates(["id"])
+        .select("id", "id_ref_campaign_fk", "time", F.col("the_geom.x").alias("px"), F.col("the_geom.y").alias("py"))
+    )
+    proj = project_on_named_river(fixes.select("id", "px", "py"), t.river)
+    return fixes.join(proj, "id")
+
+
+def _projected_trash(t) -> DataFrame:
+    from litterscope.operators.named_river import project_on_named_river
+
+    s = (
+        t.trash.where(F.col("the_geom.x").isNotNull() & F.col("the_geom.y").isNotNull())
+        .dropDuplicates(["id"])
+        .select("id", "id_ref_campaign_fk", F.col("the_geom.x").alias("px"), F.col("the_geom.y").alias("py"))
+    )
+    return s.join(project_on_named_river(s.select("id", "px", "py"), t.river), "id")
+
+
+def project_points_on_named_river(spark: SparkSession, root: str) -> DataFrame:
+    """Every fix projected onto the nearest named river."""
+    p = _projected_fixes(load_tables(spark, root))
+    return p.select("id", "id_ref_campaign_fk", "river_id", "river_name", "importance", "closest_x", "closest_y", "distance")
+
+
+def project_trash_on_named_river(spark: SparkSession, root: str) -> DataFrame:
+    """Every sighting projected onto the nearest named river."""
+    p = _projected_trash(load_tables(spark, root))
+    return p.select("id", "id_ref_campaign_fk", "river_id", "river_name", "closest_x", "closest_y", "distance")
+
+
+def campaign_named_river_track(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign and river name: the unsimplified line through the projected fixes."""
+    from litterscope.operators.named_river import named_tracks
+
+    return named_tracks(_projected_fixes(load_tables(spark, root)))
+
+
+def named_river_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per-name river metrics: covered length within 0.01 m of same-name tracks, sightings, density."""
+    from litterscope.functions.joins import cut_lineage
+    from litterscope.operators import named_river
+
+    t = load_tables(spark, root)
+    tr = cut_lineage(named_river.named_tracks(_projected_fixes(t)))
+    return named_river.named_river_metrics(tr, _projected_trash(t), t.river)
+
+
+def rivers_sharing_name(spark: SparkSession, root: str) -> DataFrame:
+    """All rivers sharing the exact name of a river a batch campaign matched, once per visiting campaign."""
+    t = load_tables(spark, root)
+    cr = _published(spark, root, "campaign_river")
+    batch = staging.unprocessed_campaigns(t.campaign)
+    visited = cr.join(batch.select(F.col("campaign_id").alias("id_ref_campaign_fk")), "id_ref_campaign_fk", "left_semi").join(
+        t.river.select(F.col("id").alias("id_ref_river_fk"), F.col("name").alias("_name")), "id_ref_river_fk"
+    )
+    same = t.river.where(F.col("name").isNotNull()).select(F.col("id").alias("river_id"), F.col("name").alias("_name"))
+    return visited.where(F.col("_name").isNotNull()).join(same, "_name").select("river_id")
