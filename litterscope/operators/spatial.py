@@ -68,7 +68,7 @@ def nearest_targets(
     keys: Sequence[str] = (),
     k: int = 1,
     cell: float = 500.0,
-    growth: float = 4.0,
+    growth: float = 8.0,
     max_distance: float | None = None,
     strict: bool = False,
 ) -> DataFrame:
@@ -123,6 +123,8 @@ def nearest_targets(
         level = cut_lineage(remaining.join(settled, pid, "left"))
         results.append(level.where(F.col("_ok")).select(*[c for c in settled.columns if c != "_ok"]))
         remaining = level.where(F.col("_ok").isNull() | ~F.col("_ok")).select(*pid, *keys, "px", "py").distinct()
+        if remaining.limit(1).count() == 0:
+            break
         size *= growth
     out = results[0]
     for r in results[1:]:

@@ -103,7 +103,7 @@ def refresh(spark: SparkSession, t: SurveyTables, store: PublishedStore, run_ts:
     fresh_facts["campaign_river"] = cut_lineage(fresh_facts["campaign_river"])
     fresh_facts["trash_river"] = cut_lineage(fresh_facts["trash_river"])
     for name, key in FACT_TABLES.items():
-        facts[name] = _replace(prev[name], fresh_facts[name], batch, key)
+        facts[name] = _replace(_strip_features(prev[name]), fresh_facts[name], batch, key)
     snapped = facts["trajectory_point_river"]
     # Rivers the batch can change: matched now, matched by its campaigns before, or never published.
     touched = fresh_facts["trajectory_point_river"].select(F.col("id_ref_river_fk").alias("id"))

@@ -9,12 +9,16 @@ that readers see.  One writer at a time is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+_log = logging.getLogger(__name__)
+
 _LOG_SCHEMA = StructType(
     [StructField("version", LongType()), StructField("path", StringType()), StructField("written", TimestampNTZType())]
 )
@@ -55,7 +59,9 @@ class PublishedStore:
             out = df
             if sort_keys and name in sort_keys:
                 out = out.sortWithinPartitions(*sort_keys[name])
+            started = time.time()
             out.write.mode("errorifexists").parquet(f"{folder}/{name}")
+            _log.info("wrote %s in %.1fs", name, time.time() - started)
         log = self.spark.createDataFrame([(version, folder, dt.datetime.now())], _LOG_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(self._log)
         return folder
