@@ -1,4 +1,4 @@
-"""Declared schemas of the raw survey and reference-geography tables.
+"""Declared schemas of the raw survey and fixed geography tables.
 
 Positions are planar Lambert-93 metres: ``point`` is ``struct<x,y>``, a line is
 ``array<array<point>>`` (pieces, then vertices) and a polygon is

@@ -1,4 +1,4 @@
-"""Typed scans of the raw survey and reference-geography tables."""
+"""Typed scans of the raw survey and fixed geography tables."""
 
 from __future__ import annotations
 

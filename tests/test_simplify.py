@@ -15,7 +15,7 @@ def _seg_dist(p, a, b):
     return math.hypot(p[0] - (a[0] + t * vx), p[1] - (a[1] + t * vy))
 
 
-def _reference(pts, tol):
+def _recursive_definition(pts, tol):
     keep = {0, len(pts) - 1}
 
     def rec(i, j):
@@ -38,7 +38,7 @@ def _reference(pts, tol):
 def test_dp_matches_recursive_definition(raw):
     pts = [(float(x), float(y)) for x, y in raw]
     mask = dp_keep(np.array([p[0] for p in pts]), np.array([p[1] for p in pts]), 1.0)
-    assert list(np.nonzero(mask)[0]) == _reference(pts, 1.0)
+    assert list(np.nonzero(mask)[0]) == _recursive_definition(pts, 1.0)
 
 
 def test_distributed_rounds_equal_local(spark):
