@@ -140,6 +140,23 @@ def closest_on_edge(px, py, ax, ay, bx, by) -> tuple[Column, Column, Column]:
     return cx, cy, dx * dx + dy * dy
 
 
+def with_closest(df: DataFrame, px: str, py: str, ax: str, ay: str, bx: str, by: str, prefix: str = "") -> DataFrame:
+    """Add ``cx, cy, d2`` (closest point on edge a-b to p and squared distance) as staged columns.
+
+    Staging keeps each sub-expression computed once, so generated code stays small.
+    """
+    t = f"{prefix}_t"
+    out = df.withColumn(t, edge_param(F.col(px), F.col(py), F.col(ax), F.col(ay), F.col(bx), F.col(by)))
+    out = out.withColumn(
+        f"{prefix}cx", F.when(F.col(t) == 0, F.col(ax)).when(F.col(t) == 1, F.col(bx)).otherwise(F.col(ax) + F.col(t) * (F.col(bx) - F.col(ax)))
+    ).withColumn(
+        f"{prefix}cy", F.when(F.col(t) == 0, F.col(ay)).when(F.col(t) == 1, F.col(by)).otherwise(F.col(ay) + F.col(t) * (F.col(by) - F.col(ay)))
+    )
+    out = out.withColumn(f"{prefix}_dx", F.col(px) - F.col(f"{prefix}cx")).withColumn(f"{prefix}_dy", F.col(py) - F.col(f"{prefix}cy"))
+    out = out.withColumn(f"{prefix}d2", F.col(f"{prefix}_dx") * F.col(f"{prefix}_dx") + F.col(f"{prefix}_dy") * F.col(f"{prefix}_dy"))
+    return out.drop(t, f"{prefix}_dx", f"{prefix}_dy")
+
+
 def _crossing_sql(px: str, py: str) -> str:
     # Ray to +x: the edge straddles the horizontal through p and meets it right of p.
     return (

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from litterscope.functions.geometry import closest_on_edge
+from litterscope.functions.geometry import with_closest
 from litterscope.functions.joins import bounded_broadcast, cut_lineage
 
 
@@ -134,8 +134,9 @@ def _simplify_large(v, large, keys, key_fields, tol, max_local, max_rounds) -> D
         big = active.where(width > max_local)
         if big.limit(1).count() == 0:
             break
-        d = _chord_distance_col()
-        best = big.withColumn("_d", d).groupBy(*keys, F.col("lo.seq").alias("_lo")).agg(
+        staged = big.select("*", F.col("lo.x").alias("_ax"), F.col("lo.y").alias("_ay"), F.col("hi.x").alias("_bx"), F.col("hi.y").alias("_by"))
+        staged = with_closest(staged, "x", "y", "_ax", "_ay", "_bx", "_by", prefix="_c").withColumn("_d", F.sqrt("_cd2"))
+        best = staged.groupBy(*keys, F.col("lo.seq").alias("_lo")).agg(
             F.max(F.struct("_d", (-F.col("seq")).alias("_negseq"), "x", "y")).alias("b")
         )
         splits = best.where(F.col("b._d") > F.lit(tol)).select(
@@ -172,6 +173,4 @@ def _simplify_large(v, large, keys, key_fields, tol, max_local, max_rounds) -> D
     return out.distinct()
 
 
-def _chord_distance_col():
-    _, _, d2 = closest_on_edge(F.col("x"), F.col("y"), F.col("lo.x"), F.col("lo.y"), F.col("hi.x"), F.col("hi.y"))
-    return F.sqrt(d2)
+

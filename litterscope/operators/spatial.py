@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from litterscope.functions.geometry import closest_on_edge, strictly_contains
+from litterscope.functions.geometry import strictly_contains, with_closest
 from litterscope.functions.joins import bounded_broadcast, cut_lineage
 
 
@@ -55,8 +55,7 @@ def _candidates(points: DataFrame, targets: DataFrame, keys: Sequence[str], cell
     j = j.where(
         (F.col("gx") == F.greatest("gx0", F.col("pcx") - 1)) & (F.col("gy") == F.greatest("gy0", F.col("pcy") - 1))
     )
-    cx, cy, d2 = closest_on_edge(F.col("px"), F.col("py"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
-    return j.withColumn("cx", cx).withColumn("cy", cy).withColumn("d2", d2)
+    return with_closest(j, "px", "py", "ax", "ay", "bx", "by")
 
 
 def nearest_targets(
