@@ -1,26 +1,11 @@
-"""Join helpers: size-checked broadcast and lineage cuts."""
+"""Lineage cuts for iterated joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from litterscope.session import checkpoint_dir
 
-# Row bound under which a dimension-side DataFrame is shipped to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave it to a shuffle join.
-
-    Reference geography has a fixed size at a given extent, but nothing stops
-    a caller from passing a fact table here, so the bound is checked, not assumed.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder and return a DataFrame reading it."""
     checkpoint_dir(df.sparkSession)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from litterscope.functions.geometry import with_closest
-from litterscope.functions.joins import bounded_broadcast, cut_lineage
+from litterscope.functions.joins import cut_lineage
 
 
 def chord_distance(xs, ys, ax, ay, bx, by):
@@ -143,7 +143,7 @@ def _simplify_large(v, large, keys, key_fields, tol, max_local, max_rounds) -> D
             *keys, "_lo", F.struct((-F.col("b._negseq")).alias("seq"), "b.x", "b.y").alias("s")
         )
         finished.append(splits.select(*keys, "s.seq", "s.x", "s.y"))
-        joined = big.withColumn("_lo", F.col("lo.seq")).join(bounded_broadcast(splits), [*keys, "_lo"])
+        joined = big.withColumn("_lo", F.col("lo.seq")).join(splits, [*keys, "_lo"])
         nxt = joined.where(F.col("seq") != F.col("s.seq")).select(
             *keys,
             "seq",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litterscope.functions.geometry import lambert_inverse
-from litterscope.functions.joins import bounded_broadcast
 from litterscope.operators.spatial import point_in_polygons
 
 LABEL_COLUMNS = [
@@ -51,11 +50,11 @@ def admin_labels(
     labelled = (
         points.select("id")
         .join(muni.withColumnRenamed("code", "municipality_code"), "id", "left")
-        .join(bounded_broadcast(m), "municipality_code", "left")
-        .join(bounded_broadcast(d), "_dep", "left")
-        .join(bounded_broadcast(s), "_state", "left")
+        .join(m, "municipality_code", "left")
+        .join(d, "_dep", "left")
+        .join(s, "_state", "left")
         .join(ctry.withColumnRenamed("code", "country_code"), "id", "left")
-        .join(bounded_broadcast(c), "country_code", "left")
+        .join(c, "country_code", "left")
     )
     return labelled.select("id", *LABEL_COLUMNS)
 

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litterscope.functions.geometry import explode_edges
-from litterscope.functions.joins import bounded_broadcast
 
 _EMPTY_LO = 1e300
 _EMPTY_HI = -1e300
@@ -164,7 +163,7 @@ def monitored_length(
         F.floor((F.greatest("cy", "dy") + rr) / c).alias("ty1"),
     )
     tc = tc.withColumn("gx", F.explode(F.sequence("tx0", "tx1"))).withColumn("gy", F.explode(F.sequence("ty0", "ty1")))
-    pairs = tc.join(bounded_broadcast(lc), [key, "gx", "gy"]).where(
+    pairs = tc.join(lc, [key, "gx", "gy"]).where(
         (F.col("gx") == F.greatest("lx0", "tx0")) & (F.col("gy") == F.greatest("ly0", "ty0"))
     )
     iv = with_covered_interval(pairs, r).select(

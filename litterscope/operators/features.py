@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litterscope.functions.geometry import lambert_inverse, to_lonlat_line
-from litterscope.functions.joins import bounded_broadcast
 
 NO_TYPE = "no_type"
 
@@ -32,9 +31,9 @@ def trash_by_type(trash_river: DataFrame, trash: DataFrame, trash_type: DataFram
         for g, c in grains
     ]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    names = trash_type.select(F.col("id").alias("type_id"), F.col("name").alias("_name"))
-    return out.join(bounded_broadcast(names), "type_id", "left").select(
-        "grain", "grain_id", "type_id", F.coalesce("_name", F.lit(NO_TYPE)).alias("type_name"), "n"
+    names = trash_type.select(F.col("id").alias("type_id"), F.col("name").alias("_name"), F.lit(True).alias("_known"))
+    return out.join(names, "type_id", "left").select(
+        "grain", "grain_id", "type_id", F.when(F.col("_known"), F.col("_name")).otherwise(NO_TYPE).alias("type_name"), "n"
     )
 
 

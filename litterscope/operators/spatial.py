@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litterscope.functions.geometry import strictly_contains, with_closest
-from litterscope.functions.joins import bounded_broadcast, cut_lineage
+from litterscope.functions.joins import cut_lineage
 
 
 def _extent(points: DataFrame, targets: DataFrame) -> float:
@@ -50,7 +50,7 @@ def _candidates(points: DataFrame, targets: DataFrame, keys: Sequence[str], cell
     pc = pc.withColumn("gx", F.explode(F.sequence(F.col("pcx") - 1, F.col("pcx") + 1))).withColumn(
         "gy", F.explode(F.sequence(F.col("pcy") - 1, F.col("pcy") + 1))
     )
-    j = pc.join(bounded_broadcast(tc), [*keys, "gx", "gy"])
+    j = pc.join(tc, [*keys, "gx", "gy"])
     # A pair can meet in several cells; keep it only in the lowest shared one.
     j = j.where(
         (F.col("gx") == F.greatest("gx0", F.col("pcx") - 1)) & (F.col("gy") == F.greatest("gy0", F.col("pcy") - 1))
@@ -167,7 +167,7 @@ def point_in_polygons(
         .withColumn("gy", F.explode(F.sequence(F.floor(F.col("y0") / c), F.floor(F.col("y1") / c))))
     )
     pc = pts.withColumn("gx", F.floor(F.col("px") / c)).withColumn("gy", F.floor(F.col("py") / c))
-    j = pc.join(bounded_broadcast(polys), ["gx", "gy"])
+    j = pc.join(polys, ["gx", "gy"])
     j = j.where(
         F.col("px").between(F.col("x0"), F.col("x1"))
         & F.col("py").between(F.col("y0"), F.col("y1"))

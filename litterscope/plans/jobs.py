@@ -297,15 +297,13 @@ def map_feature_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def river_coverage_ratio(spark: SparkSession, root: str) -> DataFrame:
-    """Share of each river's length monitored by surveys."""
+    """Share of each river's length monitored by surveys; null where either figure is."""
     r = read_table(spark, root, "river").select(
         F.col("id").alias("river_id"), F.when(F.col("the_geom").isNotNull(), line_length(F.col("the_geom"))).alias("length_m")
     )
     pr = _published(spark, root, "river", "recompute").select(F.col("id").alias("river_id"), "distance_monitored")
     j = r.join(pr, "river_id", "left")
-    return j.withColumn(
-        "ratio", F.when(F.col("length_m") != 0, F.least(F.lit(1.0), F.col("distance_monitored") / F.col("length_m")))
-    ).select("river_id", "length_m", "distance_monitored", "ratio")
+    return j.withColumn("ratio", F.when(F.col("length_m") != 0, F.col("distance_monitored") / F.col("length_m"))).select("river_id", "length_m", "distance_monitored", "ratio")
 
 
 def top_rivers_by_density(spark: SparkSession, root: str) -> DataFrame:
@@ -442,7 +440,7 @@ def approx_distinct_contributors_by_department(spark: SparkSession, root: str) -
     t = load_tables(spark, root)
     s = _labelled_sightings(t).where(F.col("department_code").isNotNull())
     users = t.campaign.select(F.col("id").alias("id_ref_campaign_fk"), "id_ref_user_fk")
-    j = s.join(users, "id_ref_campaign_fk")
+    j = s.join(users, "id_ref_campaign_fk", "left")
     return j.groupBy("department_code").agg(F.approx_count_distinct("id_ref_user_fk", 0.01).alias("n_volunteers_est"))
 
 

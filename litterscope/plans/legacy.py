@@ -10,6 +10,7 @@ start, finish, elapsed seconds and status ('OK', 'WARNING' or 'ERROR').
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from litterscope.plans.pipeline import DEFAULT_RUN_TS
 from litterscope.session import scratch_path
 from litterscope.sources.tables import load_tables
 
+_log = logging.getLogger(__name__)
+
 RUN_LOG = StructType(
     [
         StructField("step", StringType()),
@@ -48,6 +51,7 @@ def nightly_refresh(spark: SparkSession, root: str, since: dt.datetime, departme
             n = spark.read.parquet(f"{out}/{name}").count()
             status = "OK" if n > 0 else "WARNING"
         except Exception:
+            _log.exception("step %s failed", name)
             n, status = None, "ERROR"
         log.append((name, started, dt.datetime.now(), time.time() - t0, n, status))
 

@@ -90,13 +90,22 @@ def empty_ledger(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], LEDGER)
 
 
-def refresh(spark: SparkSession, t: SurveyTables, store: PublishedStore, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Publish every pending campaign; returns one report row per campaign of the run."""
+def refresh(
+    spark: SparkSession, t: SurveyTables, store: PublishedStore, run_ts: dt.datetime = DEFAULT_RUN_TS, arrived: DataFrame | None = None
+) -> DataFrame:
+    """Publish every pending campaign; returns one report row per campaign of the run.
+
+    ``arrived`` (column ``campaign_id``) limits which campaigns are enrolled; all
+    others keep their flags.  With nothing pending, no version is written.
+    """
     prev = {name: store.read(name) for name in [*FACT_TABLES, "river", "segment", FLAGS, LEDGER_TABLE]}
     flags = effective_flags(t.campaign, prev[FLAGS])
-    ledger = enrol(flags, prev[LEDGER_TABLE] if prev[LEDGER_TABLE] is not None else empty_ledger(spark))
+    candidates = flags if arrived is None else flags.join(arrived.select(F.col("campaign_id").alias("id")), "id", "left_semi")
+    ledger = enrol(candidates, prev[LEDGER_TABLE] if prev[LEDGER_TABLE] is not None else empty_ledger(spark))
     ledger = cut_lineage(ledger)
     batch = cut_lineage(pending(ledger))
+    if prev["river"] is not None and batch.isEmpty():
+        return batch_report(batch, prev["trajectory_point_river"], prev["campaign_river"], prev["trash_river"])
     fresh = run_batch(t, batch, run_ts)
     facts = {}
     fresh_facts = fresh.facts()

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,8 @@ class PublishedStore:
         """Write all ``tables`` into a new version folder, then log it as complete."""
         latest = self.latest()
         version = 1 if latest is None else latest[0] + 1
-        folder = f"{self.root}/v{version:06d}"
+        # A name of its own for each attempt: what a failed run left behind never blocks the next one.
+        folder = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
             out = df
             if sort_keys and name in sort_keys:

@@ -56,16 +56,24 @@ def configure(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
+def _private_checkpoints(spark: SparkSession) -> str:
+    folder = tempfile.mkdtemp(prefix="litterscope-ckpt-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must point at shared storage and is read as is.
-    Only when it is unset (local runs and tests) a private folder is created.
+    Only a local session without it gets a private folder, once.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="litterscope-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        own = spark.sparkContext._jsc.sc().getCheckpointDir()
+        return own.get() if own.isDefined() else _private_checkpoints(spark)
     spark.sparkContext.setCheckpointDir(current)
     return current
 

@@ -23,7 +23,8 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: i
     configure(spark)
     path = os.path.join(root, f"{name}.parquet")
     reader = spark.readStream.schema(RAW_TABLES[name]).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(path):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 

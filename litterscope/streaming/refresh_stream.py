@@ -32,7 +32,7 @@ def refresh_stream(spark: SparkSession, root: str, work: str, run_ts: dt.datetim
         ids = camps.where(F.col("has_been_computed").isNull()).select(F.col("id").alias("campaign_id"))
         if ids.limit(1).count() == 0:
             return
-        rf.refresh(spark, t.replace(campaign=camps), store, run_ts)
+        rf.refresh(spark, t, store, run_ts, arrived=ids)
         report = batch_report(ids, store.read("trajectory_point_river"), store.read("campaign_river"), store.read("trash_river"))
         reports.write(batch_id, report)
 
