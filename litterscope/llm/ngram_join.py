@@ -122,10 +122,17 @@ def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def candidate_groups(classes: DataFrame) -> DataFrame:
-    """Classes linked through equal band hashes: ``key, group``.  Each bucket is tied to its least member, not all pairs."""
+    """Classes linked through equal band hashes: ``key, group``.
+
+    Each bucket is tied to its least member.  A class then ties all its
+    buckets' heads to the least of them, so even a group in which every pair
+    shares a bucket has about one edge a class.
+    """
     banded = classes.select("key", F.explode("bands").alias("band"))
     heads = banded.groupBy("band").agg(F.min("key").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    edges = stored(banded.join(heads, "band").where("key <> head").select(F.col("key").alias("src"), F.col("head").alias("dst")).distinct(), "band-edges")
+    own = banded.join(heads, "band").groupBy("key").agg(F.collect_set("head").alias("heads"))
+    ends = own.select(F.explode(F.array_union("heads", F.array("key"))).alias("src"), F.array_min("heads").alias("dst"))
+    edges = stored(ends.where("src <> dst").distinct(), "band-edges")
     vertices = edges.select(F.col("src").alias("v")).union(edges.select("dst")).distinct()
     return connected_components(vertices, edges).select(F.col("v").alias("key"), F.col("label").alias("group"))
 
