@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -17,6 +18,8 @@ from litterscope.llm.common import documents, numbered, stored
 #: The vocabulary's split of a text into units that are encoded one by one.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: A space between other white space belongs to a longer run; elsewhere a unit always starts at a space.
+INNER_SPACE = re.compile(r"\s \s")
 #: Encoded units that a task remembers before it starts afresh.
 REMEMBERED = 400_000
 PIECES = "piece int, start long, length long, ids binary"
@@ -37,7 +40,11 @@ class Encoder:
 
     def __call__(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
-        units = self.units(text)
+        if INNER_SPACE.search(text):
+            units = self.units(text)
+        else:
+            first, *rest = text.split(" ")
+            units = [first, *[" " + chunk for chunk in rest]]
         known = self.known
         if len(known) > REMEMBERED:
             known.clear()

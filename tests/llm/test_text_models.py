@@ -41,6 +41,16 @@ def test_packing_matches_the_tokenizer(spark):
     assert packing.pack_pieces(pieces.limit(0), capacity).count() == 0
 
 
+def test_encoder_on_odd_spacing():
+    from tokenizers import Tokenizer
+
+    folder, rng = os.environ["TOKENIZER_DIR"], random.Random(9)
+    reader, encode = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), packing.Encoder(folder)
+    for _ in range(3000):
+        text = "".join(rng.choice([" ", " ", "\n", "\t", "\u00a0", "a", "the", "'s", "7", "!", "½", "é"]) for _ in range(rng.randint(0, 12)))
+        assert np.frombuffer(encode(text), "<u4").tolist() == reader.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_plan_equals_best_fit_one_by_one():
     rng = random.Random(5)
     for _ in range(30):
