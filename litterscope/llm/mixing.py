@@ -17,27 +17,40 @@ from litterscope.llm.toxicity import learn_lexicon
 from litterscope.session import ship_package
 
 WORD = re.compile(r"[\w@$]+")
-SYMBOLS = re.compile(r"[#*$%&|<>!]")
+SYMBOLS = "#*$%&|<>!"
 #: Wanted shares of all words, by domain.
 TARGETS = {"prose": 0.97, "poor": 0.02, "toxic": 0.01}
 #: Labelled documents per domain that the classifier is fitted on; projected-gradient steps and the shortfall that ends them.
 SAMPLE, STEPS, ENOUGH = 10_000, 25, 1e-4
 
 
-def shape(text: str | None, terms: frozenset[str]) -> tuple[int, list[float]]:
-    """The number of words, and figures that tell domains apart: symbols, word length, repetition, size and lexicon hits."""
-    text = text or ""
-    raw = text.split()
-    n = max(len(raw), 1)
-    distinct = set(raw)
-    hits = sum(not terms.isdisjoint(WORD.findall(w.lower())) for w in distinct) if terms else 0
-    return len(raw), [min(len(SYMBOLS.findall(text)) / n, 3.0), len(text) / n, len(distinct) / n, np.log1p(len(raw)), min(hits, 3.0)]
+class Shape:
+    """The number of words of a text, and figures that tell domains apart: symbols, word length, repetition, size and lexicon hits."""
+
+    def __init__(self, terms: frozenset[str]):
+        self.terms = terms
+        self.seen: set[str] = set()
+        self.hits: set[str] = set()
+
+    def __call__(self, text: str | None) -> tuple[int, list[float]]:
+        text = text or ""
+        raw = text.split()
+        n, distinct = max(len(raw), 1), set(raw)
+        if len(self.seen) > 400_000:
+            self.seen.clear()
+            self.hits.clear()
+        new = distinct - self.seen
+        self.seen |= new
+        self.hits.update(w for w in new if not self.terms.isdisjoint(WORD.findall(w.lower())))
+        symbols = sum(map(text.count, SYMBOLS))
+        return len(raw), [min(symbols / n, 3.0), len(text) / n, len(distinct) / n, np.log1p(len(raw)), min(len(distinct & self.hits), 3.0)]
 
 
 def with_shape(docs: DataFrame, terms: frozenset[str], key: str, text: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shape = Shape(terms)
         for batch in batches:
-            found = [shape(t, terms) for t in batch["text"]]
+            found = [shape(t) for t in batch["text"]]
             yield pd.DataFrame({"key": batch["key"].to_numpy(), "tokens": [n for n, _ in found], "features": [f for _, f in found]})
 
     schema = f"key {docs.schema[key].dataType.simpleString()}, tokens long, features array<double>"
@@ -57,7 +70,7 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     terms = frozenset(learn_lexicon(known, key, text))
     shaped = stored(with_shape(docs, terms, key, text), "document-shapes")
     sample = bounded_sample(shaped.join(known.select(F.col(key).alias("key"), "domain"), "key"), "key", "domain", SAMPLE)
-    sample = stored(sample.select("domain", array_to_vector("features").alias("features")), "domain-sample")
+    sample = stored(sample.select("domain", array_to_vector("features").alias("features")).coalesce(1), "domain-sample")
     found = [r.domain for r in sample.select("domain").distinct().collect()]
     if len(found) < 2:
         sure = int(found[0]) if found else 0

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litterscope.llm.common import bounded_sample, documents
+from litterscope.llm.common import bounded_sample, documents, stored
 from litterscope.session import ship_package
 
 WORD = re.compile(r"[\w@$]+")
@@ -114,6 +114,23 @@ class LexiconAutomaton:
         return min(ends)[::-1] if ends else None
 
 
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word, n``: how often each lower-cased word occurs, counted within each batch before the shuffle."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            chunks: Counter[str] = Counter()
+            for text in batch["text"]:
+                chunks.update((text or "").split())
+            counts: Counter[str] = Counter()
+            for chunk, n in chunks.items():
+                for word in WORD.findall(chunk.lower()):
+                    counts[word] += n
+            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+
+    return texts.mapInPandas(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def learn_lexicon(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> dict[str, float]:
     """Terms and how likely a document with one is toxic, from labelled documents.
 
@@ -121,19 +138,18 @@ def learn_lexicon(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     in toxic documents, so a passage copied into many of them teaches nothing,
     and more often than a word of its frequency would by chance.
     """
-    rows = bounded_sample(labelled.where(F.col(label).isin(0, 1)), key, label, SAMPLE)
+    rows = stored(bounded_sample(labelled.where(F.col(label).isin(0, 1)), key, label, SAMPLE).select(label, text), "labelled-sample")
     words = F.concat(F.array(F.lit("")), F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"([\p{L}\p{N}_@$]+)")), F.array(F.lit("")))
-    spread = rows.select(key, label, words.alias("w")).select(
-        key, label, F.inline(F.expr("transform(slice(w, 2, size(w) - 2), (x, i) -> struct(x AS word, xxhash64(w[i], w[i + 2]) AS context))"))
+    spread = rows.where(F.col(label) == 1).select(words.alias("w")).select(
+        F.inline(F.expr("transform(slice(w, 2, size(w) - 2), (x, i) -> struct(x AS word, xxhash64(w[i], w[i + 2]) AS context))"))
     )
+    frequent = spread.groupBy("word").agg(F.approx_count_distinct("context").alias("contexts"), F.count("*").alias("toxic"))
+    harmless = count_words(rows.where(F.col(label) == 0).select(F.col(text).alias("text"))).withColumnRenamed("n", "clean")
     counts = (
-        spread.groupBy("word")
-        .agg(
-            F.approx_count_distinct(F.when(F.col(label) == 1, F.col("context"))).alias("contexts"),
-            F.count_if(F.col(label) == 1).alias("toxic"),
-            F.count_if(F.col(label) == 0).alias("clean"),
-        )
-        .where((F.col("contexts") >= LEAST_CONTEXTS) & (F.length("word") > 2) & (F.col("toxic") > 20 * F.col("clean")))
+        frequent.where((F.col("contexts") >= LEAST_CONTEXTS) & (F.length("word") > 2))
+        .join(harmless, "word", "left")
+        .fillna(0, ["clean"])
+        .where(F.col("toxic") > 20 * F.col("clean"))
     )
     sizes = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
     if not sizes.get(1):
@@ -189,9 +205,10 @@ def harmless_neighbours(clean: DataFrame, lexicon: dict[str, float], key: str =
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton, seen = LexiconAutomaton(sorted(lexicon)), set()
         for batch in batches:
-            new = {w for t in batch["text"] for w in WORD.findall((t or "").lower())} - seen
+            new = {chunk for text in batch["text"] for chunk in (text or "").split()} - seen
             seen |= new
-            found = [(w, match[0]) for w in new if w not in lexicon and (match := automaton.match(w))]
+            words = {w for chunk in new for w in WORD.findall(chunk.lower())}
+            found = [(w, match[0]) for w in words if w not in lexicon and (match := automaton.match(w))]
             yield pd.DataFrame(found, columns=["word", "term"], dtype=object)
 
     return dict(sample.select(F.col(text).alias("text")).mapInPandas(run, "word string, term string").distinct().collect())
