@@ -58,11 +58,12 @@ def campaign_summary(
         .groupBy("id_ref_campaign_fk")
         .agg(F.min("time").alias("start_date"), F.max("time").alias("end_date"))
     )
-    pp = published_points.join(bounds, "id_ref_campaign_fk")
     moving = F.col("distance") > 0
-    point_aggs = pp.groupBy("id_ref_campaign_fk").agg(
-        F.min(F.when(F.col("time") == F.col("start_date"), F.struct("id", "x", "y"))).alias("s"),
-        F.min(F.when(F.col("time") == F.col("end_date"), F.struct("id", "x", "y"))).alias("e"),
+    timed = F.col("time").isNotNull()
+    # The first and last located fix are found while aggregating, so fixes are never joined to their campaign.
+    point_aggs = published_points.groupBy("id_ref_campaign_fk").agg(
+        F.min(F.when(timed, F.struct("time", "id", "x", "y"))).alias("s"),
+        F.max(F.when(timed, F.struct("time", (-F.col("id")).alias("id"), "x", "y"))).alias("e"),
         F.sum(F.when(moving, F.col("distance"))).alias("distance"),
         F.avg(F.when(moving, F.col("speed"))).alias("avg_speed"),
     )
@@ -80,10 +81,8 @@ def campaign_summary(
     out = out.select(
         "*",
         seconds_between("start_date", "end_date").alias("duration_s"),
-        F.col("s.x").alias("start_x"),
-        F.col("s.y").alias("start_y"),
-        F.col("e.x").alias("end_x"),
-        F.col("e.y").alias("end_y"),
+        *[F.when(F.col("s.time") == F.col("start_date"), F.col(f"s.{axis}")).alias(f"start_{axis}") for axis in "xy"],
+        *[F.when(F.col("e.time") == F.col("end_date"), F.col(f"e.{axis}")).alias(f"end_{axis}") for axis in "xy"],
         litter_density("trash_count", "distance").alias("trash_per_km"),
         F.when(F.col("trash_count").isNotNull(), ts).otherwise(F.col("createdon")).alias("_createdon"),
     )

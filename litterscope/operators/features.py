@@ -38,12 +38,15 @@ def trash_by_type(trash_river: DataFrame, trash: DataFrame, trash_type: DataFram
 
 
 def breakdown_arrays(by_type: DataFrame, grain: str) -> DataFrame:
-    """``grain_id, trashes_by_type``: array of one-key maps {type_name: n} sorted by name then type id."""
+    """``grain_id, trashes_by_type``: array of one-key maps {type_name: n} sorted by name then type id.
+
+    A known type without a name has the key ``null``, since a map key can't be missing.
+    """
     rows = by_type.where(F.col("grain") == grain)
     agg = rows.groupBy("grain_id").agg(
         F.array_sort(F.collect_list(F.struct(F.col("type_name").alias("k"), F.col("type_id").alias("t"), F.col("n").alias("n")))).alias("_b")
     )
-    return agg.select("grain_id", F.transform("_b", lambda e: F.create_map(e["k"], e["n"])).alias("trashes_by_type"))
+    return agg.select("grain_id", F.transform("_b", lambda e: F.create_map(F.coalesce(e["k"], F.lit("null")), e["n"])).alias("trashes_by_type"))
 
 
 def _feature(geometry: Column, properties: Column) -> Column:

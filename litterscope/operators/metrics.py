@@ -43,6 +43,9 @@ def river_metrics(
         F.col("id_ref_river_fk").alias("river_id"), F.col("id_ref_campaign_fk").alias("track_id"), "the_geom"
     ).join(lines.select("river_id"), "river_id", "left_semi")
     covered = monitored_length(lines, tracks, "river_id", radius_m)
+    own = lines.select(F.col("river_id").alias("id_ref_river_fk"))
+    snapped = snapped.join(own, "id_ref_river_fk", "left_semi")
+    trash_river = trash_river.join(own, "id_ref_river_fk", "left_semi")
     nb = snapped.groupBy(F.col("id_ref_river_fk").alias("river_id")).agg(
         F.countDistinct("id_ref_campaign_fk").alias("nb_campaign")
     )

@@ -3,8 +3,10 @@
 Steps: select campaigns created since a date; step metrics of their fixes;
 campaign summaries; projection of fixes and sightings onto named rivers;
 per-name tracks; per-name river metrics; distance to the sea.  Each step's
-result is written under the run folder, and one log row per step records
-start, finish, elapsed seconds and status ('OK', 'WARNING' or 'ERROR').
+result is written under a folder of the run's own, and one log row per step
+records start, finish, elapsed seconds and status ('OK', 'WARNING' for no rows,
+'ERROR', or 'SKIPPED' when a step that it reads from failed).  The log keeps
+the rows of earlier runs.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,21 +41,30 @@ RUN_LOG = StructType(
 
 
 def nightly_refresh(spark: SparkSession, root: str, since: dt.datetime, department: str, out: str) -> DataFrame:
+    """Run all steps into a new folder under ``out``; returns the log of all runs so far."""
     t = load_tables(spark, root)
     batch = t.campaign.where(F.col("createdon") >= F.lit(since).cast("timestamp_ntz")).select(F.col("id").alias("campaign_id"))
-    log = []
+    fixes_in = t.replace(trajectory_point=staging.restrict_to_batch(t.trajectory_point, batch))
+    trash_in = t.replace(trash=staging.restrict_to_batch(t.trash, batch))
+    log, failed = [], set()
+    run = f"{out}/run-{uuid.uuid4().hex[:12]}"
 
-    def step(name: str, build):
+    def step(name: str, build, *needs: str):
         started = dt.datetime.now()
+        if failed.intersection(needs):
+            failed.add(name)
+            log.append((name, started, started, 0.0, None, "SKIPPED"))
+            return
         t0 = time.time()
         try:
             df = build()
-            df.write.mode("errorifexists").parquet(f"{out}/{name}")
-            n = spark.read.parquet(f"{out}/{name}").count()
+            df.write.mode("errorifexists").parquet(f"{run}/{name}")
+            n = spark.read.parquet(f"{run}/{name}").count()
             status = "OK" if n > 0 else "WARNING"
         except Exception:
             _log.exception("step %s failed", name)
             n, status = None, "ERROR"
+            failed.add(name)
         log.append((name, started, dt.datetime.now(), time.time() - t0, n, status))
 
     fixes = staging.published_fixes(t.trajectory_point, batch)
@@ -60,20 +72,24 @@ def nightly_refresh(spark: SparkSession, root: str, since: dt.datetime, departme
     step(
         "campaign",
         lambda: campaigns.campaign_summary(
-            t.campaign, t.trajectory_point, spark.read.parquet(f"{out}/trajectory_point"), t.trash, batch, DEFAULT_RUN_TS
+            t.campaign, t.trajectory_point, spark.read.parquet(f"{run}/trajectory_point"), t.trash, batch, DEFAULT_RUN_TS
         ),
+        "trajectory_point",
     )
+    step("trajectory_point_named_river", lambda: jobs._projected_fixes(fixes_in))
+    step("trash_named_river", lambda: jobs._projected_trash(trash_in))
     step(
+        "campaign_named_river",
+        lambda: named_river.named_tracks(spark.read.parquet(f"{run}/trajectory_point_named_river")),
         "trajectory_point_named_river",
-        lambda: staging.restrict_to_batch(jobs._projected_fixes(t), batch),
     )
-    step("trash_named_river", lambda: staging.restrict_to_batch(jobs._projected_trash(t), batch))
-    step("campaign_named_river", lambda: named_river.named_tracks(spark.read.parquet(f"{out}/trajectory_point_named_river")))
     step(
         "named_river_metrics",
         lambda: named_river.named_river_metrics(
-            spark.read.parquet(f"{out}/campaign_named_river"), spark.read.parquet(f"{out}/trash_named_river"), t.river
+            spark.read.parquet(f"{run}/campaign_named_river"), spark.read.parquet(f"{run}/trash_named_river"), t.river
         ),
+        "campaign_named_river",
+        "trash_named_river",
     )
     step("distance_to_sea", lambda: sea_routes.distance_to_sea(spark, root, department))
     runs = spark.createDataFrame(log, RUN_LOG)

@@ -123,6 +123,9 @@ def refresh(
         touched = touched.unionByName(before.select(F.col("id_ref_river_fk").alias("id")))
     if prev["river"] is not None:
         touched = touched.unionByName(t.river.select("id").join(prev["river"].select("id"), "id", "left_anti"))
+        # A segment that is new on a published river repeats that river's figures.
+        new_segments = t.segment.join(prev["segment"].select("id"), "id", "left_anti")
+        touched = touched.unionByName(new_segments.select(F.col("id_ref_river_fk").alias("id")))
     else:
         touched = touched.unionByName(t.river.select("id"))
     touched = touched.where(F.col("id").isNotNull()).distinct()

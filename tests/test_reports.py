@@ -31,5 +31,7 @@ def test_type_without_a_name_is_not_no_type(spark):
     links = spark.createDataFrame([(1, 5, 7, "c"), (2, 5, 7, "c"), (3, 5, 7, "c")], "id_ref_trash_fk long, id_ref_segment_fk long, id_ref_river_fk long, id_ref_campaign_fk string")
     trash = spark.createDataFrame([(1, 1), (2, 9), (3, None)], "id long, id_ref_trash_type_fk long")
     types = spark.createDataFrame([(1, None)], "id long, name string")
-    got = {(r.type_id, r.type_name) for r in features.trash_by_type(links, trash, types).where("grain = 'river'").collect()}
+    by_type = features.trash_by_type(links, trash, types)
+    got = {(r.type_id, r.type_name) for r in by_type.where("grain = 'river'").collect()}
     assert got == {(1, None), (9, "no_type"), (None, "no_type")}
+    assert features.breakdown_arrays(by_type, "river").first().trashes_by_type == [{"null": 1}, {"no_type": 1}, {"no_type": 1}]
