@@ -20,7 +20,8 @@ WORD = re.compile(r"[\w@$]+")
 SYMBOLS = "#*$%&|<>!"
 #: Wanted shares of all words, by domain.
 TARGETS = {"prose": 0.97, "poor": 0.02, "toxic": 0.01}
-#: Labelled documents per domain that the classifier is fitted on; projected-gradient steps and the shortfall that ends them.
+#: Labelled documents per domain that the classifier is fitted on; most projected-gradient steps, and the share of all
+#: words that counts as nothing: the fit ends when no domain is further from its goal, or a step moved none further.
 SAMPLE, STEPS, ENOUGH = 10_000, 25, 1e-4
 
 
@@ -111,15 +112,16 @@ def fit_rates(posteriors: DataFrame, targets: Mapping[str, float] = TARGETS) ->
         return posteriors.withColumn("rate", F.lit(1.0))
     inverse = np.linalg.pinv(scale + np.eye(n) * 1e-6 * scale.max())
     steps: list[np.ndarray] = []
-    goal = None
+    goal, last = None, np.full(n, np.inf)
     for _ in range(STEPS):
         rated = posteriors.select("tokens", "posterior", rate_after(steps, n).alias("rate"))
         totals = np.array(rated.agg(*[F.sum(F.col("tokens") * F.col("rate") * p[k]) for k in range(n)]).first())
         if goal is None:
             main = int(wanted.argmax())
             goal = np.minimum(wanted / wanted[main] * totals[main], totals)
-        if abs(totals - goal).max() <= ENOUGH * goal.sum():
+        if min(abs(totals - goal).max(), abs(totals - last).max()) <= ENOUGH * goal.sum():
             break
+        last = totals
         steps.append(inverse @ (totals - goal))
     return posteriors.withColumn("rate", rate_after(steps, n))
 
