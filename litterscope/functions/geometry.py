@@ -82,11 +82,6 @@ def line_length(line: Column) -> Column:
     )
 
 
-def part_length(part: Column) -> Column:
-    """Planar length of one vertex array."""
-    return line_length(F.array(part))
-
-
 def explode_edges(df: DataFrame, geom: str, keep: list[str]) -> DataFrame:
     """One row per edge of a line column.
 
@@ -129,21 +124,11 @@ def edge_param(px: Column, py: Column, ax: Column, ay: Column, bx: Column, by: C
     return F.when(vv > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), raw))).otherwise(F.lit(0.0))
 
 
-def closest_on_edge(px, py, ax, ay, bx, by) -> tuple[Column, Column, Column]:
-    """(cx, cy, squared distance) of the point of edge a-b closest to p."""
-    t = edge_param(px, py, ax, ay, bx, by)
-    # Clamped ends return the vertex itself so ties at shared vertices are exact.
-    cx = F.when(t == 0, ax).when(t == 1, bx).otherwise(ax + t * (bx - ax))
-    cy = F.when(t == 0, ay).when(t == 1, by).otherwise(ay + t * (by - ay))
-    dx = px - cx
-    dy = py - cy
-    return cx, cy, dx * dx + dy * dy
-
-
 def with_closest(df: DataFrame, px: str, py: str, ax: str, ay: str, bx: str, by: str, prefix: str = "") -> DataFrame:
     """Add ``cx, cy, d2`` (closest point on edge a-b to p and squared distance) as staged columns.
 
     Staging keeps each sub-expression computed once, so generated code stays small.
+    Clamped ends return the vertex itself, so ties at shared vertices are exact.
     """
     t = f"{prefix}_t"
     out = df.withColumn(t, edge_param(F.col(px), F.col(py), F.col(ax), F.col(ay), F.col(bx), F.col(by)))
@@ -157,71 +142,53 @@ def with_closest(df: DataFrame, px: str, py: str, ax: str, ay: str, bx: str, by:
     return out.drop(t, f"{prefix}_dx", f"{prefix}_dy")
 
 
-def _crossing_sql(px: str, py: str) -> str:
-    # Ray to +x: the edge straddles the horizontal through p and meets it right of p.
-    return (
-        f"((e.a.y > {py}) != (e.b.y > {py})) AND "
-        f"({px} < e.a.x + try_divide(({py} - e.a.y) * (e.b.x - e.a.x), e.b.y - e.a.y))"
+def ring_edges(polygon: str) -> Column:
+    """Every edge of every ring of a polygon column, as ``struct<a: point, b: point>``."""
+    return F.expr(
+        f"flatten(transform(flatten({polygon}), r -> filter(zip_with(slice(r, 1, greatest(size(r) - 1, 1)), "
+        "slice(r, 2, greatest(size(r) - 1, 1)), (a, b) -> named_struct('a', a, 'b', b)), e -> e.b IS NOT NULL)))"
     )
 
 
-def _on_edge_sql(px: str, py: str) -> str:
-    return (
-        f"((e.b.x - e.a.x) * ({py} - e.a.y) - (e.b.y - e.a.y) * ({px} - e.a.x) = 0D "
-        f"AND {px} BETWEEN least(e.a.x, e.b.x) AND greatest(e.a.x, e.b.x) "
-        f"AND {py} BETWEEN least(e.a.y, e.b.y) AND greatest(e.a.y, e.b.y))"
-    )
+def _parity(edges: Column, px: str, py: str) -> Column:
+    """``c``: edges crossed by the ray from the point to +x; ``on``: whether it lies on an edge."""
+    x, y = F.col(px), F.col(py)
 
+    def crosses(e: Column) -> Column:
+        a, b = e["a"], e["b"]
+        return ((a["y"] > y) != (b["y"] > y)) & (x < a["x"] + F.try_divide((y - a["y"]) * (b["x"] - a["x"]), b["y"] - a["y"]))
 
-def strictly_contains(polygon: str, px: str, py: str) -> Column:
-    """True when the polygon column strictly contains point (px, py).
+    def touches(e: Column) -> Column:
+        a, b = e["a"], e["b"]
+        level = (b["x"] - a["x"]) * (y - a["y"]) - (b["y"] - a["y"]) * (x - a["x"]) == 0
+        return level & x.between(F.least(a["x"], b["x"]), F.greatest(a["x"], b["x"])) & y.between(F.least(a["y"], b["y"]), F.greatest(a["y"], b["y"]))
 
-    Crossing parity over every ring of every polygon handles holes and
-    multi-polygons; a point on any ring edge (boundary or hole outline) is not
-    contained.  Arguments are column names.
-    """
-    ring_edges = (
-        "zip_with(slice(r, 1, greatest(size(r) - 1, 1)), slice(r, 2, greatest(size(r) - 1, 1)), "
-        "(a, b) -> named_struct('a', a, 'b', b))"
-    )
-    expr = (
-        f"aggregate(flatten({polygon}), named_struct('c', 0, 'on', false), "
-        f"(acc, r) -> aggregate(filter({ring_edges}, e -> e.b IS NOT NULL), acc, "
-        f"(s, e) -> named_struct('c', s.c + IF({_crossing_sql(px, py)}, 1, 0), "
-        f"'on', s.on OR {_on_edge_sql(px, py)})))"
-    )
-    agg = F.expr(expr)
-    return (~agg["on"]) & (agg["c"] % 2 == 1)
+    def add(done: Column, e: Column) -> Column:
+        return F.struct((done["c"] + F.when(crosses(e), 1).otherwise(0)).alias("c"), (done["on"] | touches(e)).alias("on"))
 
+    return F.aggregate(edges, F.struct(F.lit(0).alias("c"), F.lit(False).alias("on")), add)
 
-def touches_or_inside(polygon: str, px: str, py: str) -> Column:
-    """True when (px, py) lies inside the polygon or on its boundary."""
-    ring_edges = (
-        "zip_with(slice(r, 1, greatest(size(r) - 1, 1)), slice(r, 2, greatest(size(r) - 1, 1)), "
-        "(a, b) -> named_struct('a', a, 'b', b))"
-    )
-    expr = (
-        f"aggregate(flatten({polygon}), named_struct('c', 0, 'on', false), "
-        f"(acc, r) -> aggregate(filter({ring_edges}, e -> e.b IS NOT NULL), acc, "
-        f"(s, e) -> named_struct('c', s.c + IF({_crossing_sql(px, py)}, 1, 0), "
-        f"'on', s.on OR {_on_edge_sql(px, py)})))"
-    )
-    agg = F.expr(expr)
-    return agg["on"] | (agg["c"] % 2 == 1)
 
+def inside_edges(edges: Column, px: str, py: str) -> Column:
+    """True when point (px, py) lies strictly inside the area that the ring edges bound.
 
-def bbox_of_polygon(polygon: Column) -> tuple[Column, Column, Column, Column]:
-    pts = F.flatten(F.flatten(polygon))
-    xs = F.transform(pts, lambda p: p["x"])
-    ys = F.transform(pts, lambda p: p["y"])
-    return F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys)
+    Crossing parity handles holes and several polygons; a point on any edge
+    (boundary or hole outline) is outside.  Edges that don't reach the point's
+    height change nothing and may be left out.
+    """
+    found = _parity(edges, px, py)
+    return (~found["on"]) & (found["c"] % 2 == 1)
 
 
-def bbox_of_line(line: Column) -> tuple[Column, Column, Column, Column]:
-    pts = F.flatten(line)
-    xs = F.transform(pts, lambda p: p["x"])
-    ys = F.transform(pts, lambda p: p["y"])
-    return F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys)
+def strictly_contains(polygon: str, px: str, py: str) -> Column:
+    """True when the polygon column strictly contains point (px, py).  Arguments are column names."""
+    return inside_edges(ring_edges(polygon), px, py)
+
+
+def touches_or_inside(polygon: str, px: str, py: str) -> Column:
+    """True when (px, py) lies inside the polygon or on its boundary."""
+    found = _parity(ring_edges(polygon), px, py)
+    return found["on"] | (found["c"] % 2 == 1)
 
 
 def to_lonlat_line(line: Column, digits: int = 9) -> Column:

@@ -25,15 +25,16 @@ def admin_labels(
     municipality: DataFrame,
     department: DataFrame,
     admin_state: DataFrame,
-    country: DataFrame,
+    country: DataFrame | None = None,
 ) -> DataFrame:
     """Labels for points ``id, px, py``; every input id gets one row (null labels when unmatched).
 
+    Without ``country``, the country labels are left out.
+
     Municipality and country are independent strict-containment matches (ties:
     lowest code); department and state follow the municipality's keys.
     """
     muni = point_in_polygons(points, municipality, pid=["id"], poly_id="code")
-    ctry = point_in_polygons(points, country, pid=["id"], poly_id="code")
     m = municipality.select(
         F.col("code").alias("municipality_code"),
         F.col("name").alias("municipality_name"),
@@ -46,16 +47,18 @@ def admin_labels(
         F.col("id_ref_state_fk").alias("_state"),
     )
     s = admin_state.select(F.col("id").alias("_state"), F.col("code").alias("state_code"), F.col("name").alias("state_name"))
-    c = country.select(F.col("code").alias("country_code"), F.col("name").alias("country_name"))
     labelled = (
         points.select("id")
         .join(muni.withColumnRenamed("code", "municipality_code"), "id", "left")
         .join(m, "municipality_code", "left")
         .join(d, "_dep", "left")
         .join(s, "_state", "left")
-        .join(ctry.withColumnRenamed("code", "country_code"), "id", "left")
-        .join(c, "country_code", "left")
     )
+    if country is None:
+        return labelled.select("id", *[c for c in LABEL_COLUMNS if not c.startswith("country")])
+    ctry = point_in_polygons(points, country, pid=["id"], poly_id="code").withColumnRenamed("code", "country_code")
+    c = country.select(F.col("code").alias("country_code"), F.col("name").alias("country_name"))
+    labelled = labelled.join(ctry, "id", "left").join(c, "country_code", "left")
     return labelled.select("id", *LABEL_COLUMNS)
 
 

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from litterscope.functions.geometry import explode_edges
+from litterscope.functions.geometry import explode_edges, point
 
 _EMPTY_LO = 1e300
 _EMPTY_HI = -1e300
@@ -177,3 +177,34 @@ def monitored_length(
     return keys_with_tracks.join(covered, key, "left").select(
         key, F.coalesce("distance_monitored", F.lit(0.0)).alias("distance_monitored")
     )
+
+
+def monitored_area(tracks: DataFrame, key: str, radius_m: float = 200.0, strip_m: float = 10.0) -> DataFrame:
+    """Per ``key``: the ground within ``radius_m`` of any of its tracks (column ``the_geom``).
+
+    The area is dissolved into disjoint rectangles ``strip_m`` high, each as wide
+    as the buffers at its middle, so overlapping tracks count once.  Returns
+    ``key, the_geom_monitored`` (a polygon column) and ``area_m2``.
+    """
+    r, h = F.lit(float(radius_m)), F.lit(float(strip_m))
+    edges = explode_edges(tracks.select(key, "the_geom"), "the_geom", [key]).dropDuplicates([key, "ax", "ay", "bx", "by"])
+    first, last = F.floor((F.least("ay", "by") - r) / h), F.floor((F.greatest("ay", "by") + r) / h)
+    strips = edges.select(
+        key, F.col("ax").alias("cx"), F.col("ay").alias("cy"), F.col("bx").alias("dx"), F.col("by").alias("dy"), F.explode(F.sequence(first, last)).alias("strip")
+    )
+    middle = (F.col("strip") + 0.5) * h
+    across = strips.select("*", (F.least("cx", "dx") - r).alias("ax"), middle.alias("ay"), (F.greatest("cx", "dx") + r).alias("bx"), middle.alias("by"))
+    span = F.col("bx") - F.col("ax")
+    covered = with_covered_interval(across, radius_m).where("lo <= hi").select(
+        key, "strip", (F.col("ax") + F.col("lo") * span).alias("lo"), (F.col("ax") + F.col("hi") * span).alias("hi")
+    )
+    merged = _merge_islands(covered, [key, "strip"]).groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct("strip", "lo", "hi"))).alias("_r"), F.sum((F.col("hi") - F.col("lo")) * h).alias("area_m2")
+    )
+
+    def rectangle(s: Column) -> Column:
+        bottom, top = s["strip"] * h, (s["strip"] + 1) * h
+        corners = [(s["lo"], bottom), (s["hi"], bottom), (s["hi"], top), (s["lo"], top), (s["lo"], bottom)]
+        return F.array(F.array(*[point(x, y) for x, y in corners]))
+
+    return merged.select(key, F.transform("_r", rectangle).alias("the_geom_monitored"), "area_m2")

@@ -32,14 +32,6 @@ def project_on_named_river(points: DataFrame, river: DataFrame, cell: float = 10
     )
 
 
-def connector_line(df: DataFrame) -> DataFrame:
-    """Add the two-point line from the point to its projection."""
-    return df.withColumn(
-        "connector",
-        F.array(F.array(F.struct(F.col("px").alias("x"), F.col("py").alias("y")), F.struct(F.col("closest_x").alias("x"), F.col("closest_y").alias("y")))),
-    )
-
-
 def named_tracks(projected_fixes: DataFrame) -> DataFrame:
     """Per campaign and river name: unsimplified line through the projections, its length and point count."""
     pts = projected_fixes.select(

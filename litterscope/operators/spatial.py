@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from litterscope.functions.geometry import strictly_contains, with_closest
+from litterscope.functions.geometry import inside_edges, ring_edges, with_closest
 from litterscope.functions.joins import cut_lineage
 
 
@@ -144,33 +144,35 @@ def point_in_polygons(
 
     ``points`` has ``pid + [px, py]``; ``polygons`` has ``poly_id`` and a polygon
     column.  Returns ``pid + [poly_id]`` for points inside some polygon only.
-    Polygons are registered in the grid cells of their bounding box; each point
-    probes its own cell, then the parity test runs over candidate polygons only.
+
+    Polygons are cut into low horizontal bands that hold only the ring edges
+    reaching them.  A point meets the polygons of its band and grid column, and
+    the parity test needs no other edges, so its cost doesn't grow with the
+    length of an outline.
     """
     pid = list(pid)
     pts = points.select(*pid, "px", "py").where(F.col("px").isNotNull() & F.col("py").isNotNull())
-    pts_all = F.flatten(F.flatten(F.col(geom)))
-    polys = polygons.select(
-        F.col(poly_id).alias("_pid"),
-        F.col(geom).alias("_poly"),
-        F.array_min(F.transform(pts_all, lambda p: p["x"])).alias("x0"),
-        F.array_max(F.transform(pts_all, lambda p: p["x"])).alias("x1"),
-        F.array_min(F.transform(pts_all, lambda p: p["y"])).alias("y0"),
-        F.array_max(F.transform(pts_all, lambda p: p["y"])).alias("y1"),
+    outlines = polygons.select(F.col(poly_id).alias("_pid"), ring_edges(geom).alias("_edges"))
+    outlines = outlines.select(
+        "_pid",
+        "_edges",
+        F.array_min(F.transform("_edges", lambda e: e["a"]["x"])).alias("x0"),
+        F.array_max(F.transform("_edges", lambda e: e["a"]["x"])).alias("x1"),
+        F.array_min(F.transform("_edges", lambda e: e["a"]["y"])).alias("y0"),
+        F.array_max(F.transform("_edges", lambda e: e["a"]["y"])).alias("y1"),
     ).where(F.col("x0").isNotNull())
-    if cell is None:
-        stats = polys.agg(F.avg(F.col("x1") - F.col("x0")), F.avg(F.col("y1") - F.col("y0"))).first()
-        cell = max(stats[0] or 1.0, stats[1] or 1.0, 1.0)
-    c = F.lit(float(cell))
-    polys = (
-        polys.withColumn("gx", F.explode(F.sequence(F.floor(F.col("x0") / c), F.floor(F.col("x1") / c))))
-        .withColumn("gy", F.explode(F.sequence(F.floor(F.col("y0") / c), F.floor(F.col("y1") / c))))
-    )
-    pc = pts.withColumn("gx", F.floor(F.col("px") / c)).withColumn("gy", F.floor(F.col("py") / c))
-    j = pc.join(polys, ["gx", "gy"])
-    j = j.where(
-        F.col("px").between(F.col("x0"), F.col("x1"))
-        & F.col("py").between(F.col("y0"), F.col("y1"))
-        & strictly_contains("_poly", "px", "py")
+    stats = outlines.agg(F.avg(F.col("x1") - F.col("x0")), F.avg(F.col("y1") - F.col("y0")), F.avg(F.size("_edges"))).first()
+    width = F.lit(float(cell or max(stats[0] or 1.0, 1.0)))
+    # About as many bands as leave a handful of edges in each.
+    height = F.lit(max((stats[1] or 1.0) / min(max((stats[2] or 1.0) / 8, 1.0), 512.0), 1e-3))
+    edges = outlines.select("_pid", "x0", "x1", F.explode("_edges").alias("_e"))
+    low, high = F.least("_e.a.y", "_e.b.y"), F.greatest("_e.a.y", "_e.b.y")
+    bands = (
+        edges.withColumn("gy", F.explode(F.sequence(F.floor(low / height), F.floor(high / height))))
+        .groupBy("_pid", "gy")
+        .agg(F.collect_list("_e").alias("_edges"), F.first("x0").alias("x0"), F.first("x1").alias("x1"))
+        .withColumn("gx", F.explode(F.sequence(F.floor(F.col("x0") / width), F.floor(F.col("x1") / width))))
     )
-    return j.groupBy(*pid).agg(F.min("_pid").alias(poly_id))
+    placed = pts.withColumn("gx", F.floor(F.col("px") / width)).withColumn("gy", F.floor(F.col("py") / height))
+    inside = placed.join(bands, ["gx", "gy"]).where(F.col("px").between(F.col("x0"), F.col("x1")) & inside_edges(F.col("_edges"), "px", "py"))
+    return inside.groupBy(*pid).agg(F.min("_pid").alias(poly_id))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litterscope.functions.geometry import line_length
-from litterscope.operators import admin, campaigns, features, matching, staging, tracks
+from litterscope.operators import admin, campaigns, coverage, features, matching, staging, tracks, trends
 from litterscope.operators.spatial import point_in_polygons
 from litterscope.plans import refresh as rf
 from litterscope.plans.pipeline import DEFAULT_RUN_TS
@@ -411,13 +411,41 @@ def unmatched_campaigns(spark: SparkSession, root: str) -> DataFrame:
     return out.select("campaign_id", reason.alias("reason"), F.coalesce("n_located", F.lit(0)).cast("long").alias("n_located"))
 
 
+def monitored_area(spark: SparkSession, root: str) -> DataFrame:
+    """The ground within 200 m of the surveys of each river and each segment, as a polygon with its area."""
+    by_river = _published(spark, root, "campaign_river").select(F.col("id_ref_river_fk").alias("id"), "the_geom")
+    snapped = _published(spark, root, "trajectory_point_river").withColumnRenamed("id_ref_trajectory_point_fk", "id")
+    by_segment = tracks.simplified_tracks(snapped, ["id_ref_segment_fk", "id_ref_campaign_fk"]).select(
+        F.col("id_ref_segment_fk").alias("id"), "the_geom"
+    )
+    return coverage.monitored_area(by_river, "id").select(F.lit("river").alias("level"), "*").unionByName(
+        coverage.monitored_area(by_segment, "id").select(F.lit("segment").alias("level"), "*")
+    )
+
+
+def river_litter_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Litter per surveyed kilometre of each river by year, and its change since the last surveyed year."""
+    snapped, links = _published(spark, root, "trajectory_point_river", "recompute"), _published(spark, root, "trash_river", "recompute")
+    return trends.yearly_litter(snapped, links, read_table(spark, root, "trash"))
+
+
+def camera_and_volunteer_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Litter per kilometre counted by camera and by people on the rivers that both surveyed."""
+    return trends.counts_by_observer(_published(spark, root, "campaign_river", "recompute"), read_table(spark, root, "campaign"))
+
+
+def unique_litter_items(spark: SparkSession, root: str) -> DataFrame:
+    """Sightings grouped by the piece of litter that they report."""
+    return trends.litter_items(read_table(spark, root, "trash"))
+
+
 # ---------------------------------------------------------------- administrative reports
 
 
 def _labelled_sightings(t) -> DataFrame:
     s = t.trash.dropDuplicates(["id"])
     pts = s.select("id", F.col("the_geom.x").alias("px"), F.col("the_geom.y").alias("py"))
-    labels = admin.admin_labels(pts, t.municipality, t.department, t.admin_state, t.country)
+    labels = admin.admin_labels(pts, t.municipality, t.department, t.admin_state)
     return s.join(labels, "id", "left")
 
 

@@ -10,7 +10,7 @@ exactly its own folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litterscope.operators.staging import locate_fixes, step_metrics
@@ -40,8 +40,8 @@ def fix_metrics_stream(spark: SparkSession, root: str, work: str) -> DataFrame:
     stream = stream_table(spark, root, "trajectory_point")
     run_available(stream, handle, f"{work}/checkpoint")
     all_m = metrics.read()
-    w = Window.partitionBy("id_ref_campaign_fk")
-    latest = all_m.withColumn("_last", F.max("batch").over(w)).where(F.col("batch") == F.col("_last"))
+    last = all_m.groupBy("id_ref_campaign_fk").agg(F.max("batch").alias("batch"))
+    latest = all_m.join(last, ["id_ref_campaign_fk", "batch"], "left_semi")
     return latest.select("id", "id_ref_campaign_fk", "distance", "time_diff_s", "speed")
 
 

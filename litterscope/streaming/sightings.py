@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litterscope.functions.joins import cut_lineage
 from litterscope.operators.admin import admin_labels
 from litterscope.session import scratch_path
 from litterscope.sources.tables import load_tables
@@ -23,7 +24,8 @@ def label_stream(spark: SparkSession, root: str, work: str) -> DataFrame:
     sink = BatchFolders(spark, f"{work}/labels")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pts = batch.select("id", F.col("the_geom.x").alias("px"), F.col("the_geom.y").alias("py"))
+        # Several joins read the points; the stream's state should be asked only once.
+        pts = cut_lineage(batch.select("id", F.col("the_geom.x").alias("px"), F.col("the_geom.y").alias("py")))
         labels = admin_labels(pts, t.municipality, t.department, t.admin_state, t.country)
         sink.write(batch_id, labels.select("id", "municipality_code", "department_code", "state_code", "country_code"))
 
