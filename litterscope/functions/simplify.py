@@ -87,7 +87,6 @@ def simplify_vertices(
     keys: Sequence[str],
     tolerance: float = 1.0,
     max_local: int = 200_000,
-    max_rounds: int = 64,
 ) -> DataFrame:
     """Kept vertices ``keys + [seq, x, y]`` of every line.
 
@@ -109,10 +108,10 @@ def simplify_vertices(
     )
     if large.limit(1).count() == 0:
         return small
-    return small.unionByName(_simplify_large(v, large, keys, key_fields, tolerance, max_local, max_rounds))
+    return small.unionByName(_simplify_large(v, large, keys, key_fields, tolerance, max_local))
 
 
-def _simplify_large(v, large, keys, key_fields, tol, max_local, max_rounds) -> DataFrame:
+def _simplify_large(v, large, keys, key_fields, tol, max_local) -> DataFrame:
     same = large.where("same").select(*keys)
     collapsed = v.join(same, keys, "left_semi").where(F.col("seq") == 0)
     large = large.where(~F.col("same"))
@@ -127,7 +126,8 @@ def _simplify_large(v, large, keys, key_fields, tol, max_local, max_rounds) -> D
     active = cut_lineage(active)
     finished = [collapsed.select(*keys, "seq", "x", "y"), kept]
     local_parts = []
-    for _ in range(max_rounds):
+    # Each round cuts every long interval or settles it, so all become short enough for one group.
+    while True:
         width = F.col("hi.seq") - F.col("lo.seq") - 1
         small_iv = active.where(width <= max_local)
         local_parts.append(small_iv)
@@ -153,8 +153,6 @@ def _simplify_large(v, large, keys, key_fields, tol, max_local, max_rounds) -> D
             F.when(F.col("seq") < F.col("s.seq"), F.col("s")).otherwise(F.col("hi")).alias("hi"),
         )
         active = cut_lineage(nxt)
-    else:
-        local_parts.append(active)
     pieces = []
     for part in local_parts:
         rows = part.select(*keys, F.col("lo.seq").alias("_iv"), "seq", "x", "y")

@@ -114,19 +114,24 @@ def river_features(river: DataFrame, pub_river: DataFrame, by_type: DataFrame) -
     return r.select("id", _feature(_multiline(F.col("the_geom")), props).alias("feature"))
 
 
+def _with_volunteer(campaign: DataFrame, volunteer: DataFrame) -> DataFrame:
+    """Campaigns with their volunteer's first name, joined here because a few volunteers own most sightings."""
+    names = volunteer.select(F.col("id").alias("_uid"), "firstname")
+    own = campaign.select(F.col("id").alias("id_ref_campaign_fk"), "isaidriven", F.col("id_ref_user_fk").alias("_uid"))
+    return own.join(names, "_uid", "left").drop("_uid")
+
+
 def trash_features(trash_river, trash, trash_type, campaign, volunteer, river) -> DataFrame:
     t = trash.dropDuplicates(["id"]).select(
         F.col("id").alias("id_ref_trash_fk"), F.col("id_ref_trash_type_fk").alias("type_id"), "time"
     )
     tt = trash_type.select(F.col("id").alias("type_id"), F.col("name").alias("type_name"))
-    c = campaign.select(F.col("id").alias("id_ref_campaign_fk"), "isaidriven", F.col("id_ref_user_fk").alias("_uid"))
-    v = volunteer.select(F.col("id").alias("_uid"), "firstname")
+    c = _with_volunteer(campaign, volunteer)
     rv = river.select(F.col("id").alias("id_ref_river_fk"), F.col("code").alias("river_code"), F.col("name").alias("river_name"))
     j = (
         trash_river.join(t, "id_ref_trash_fk", "left")
         .join(tt, "type_id", "left")
         .join(c, "id_ref_campaign_fk", "left")
-        .join(v, "_uid", "left")
         .join(rv, "id_ref_river_fk", "left")
     )
     geom = F.when(
@@ -151,10 +156,9 @@ def trash_features(trash_river, trash, trash_type, campaign, volunteer, river) -
 
 def campaign_features(campaign_river, campaign, volunteer, river, by_type) -> DataFrame:
     cb = breakdown_arrays(by_type, "campaign").withColumnRenamed("grain_id", "id_ref_campaign_fk")
-    c = campaign.select(F.col("id").alias("id_ref_campaign_fk"), "isaidriven", F.col("id_ref_user_fk").alias("_uid"))
-    v = volunteer.select(F.col("id").alias("_uid"), "firstname")
+    c = _with_volunteer(campaign, volunteer)
     rv = river.select(F.col("id").alias("id_ref_river_fk"), F.col("code").alias("river_code"), F.col("name").alias("river_name"))
-    j = campaign_river.join(cb, "id_ref_campaign_fk", "left").join(c, "id_ref_campaign_fk", "left").join(v, "_uid", "left").join(
+    j = campaign_river.join(cb, "id_ref_campaign_fk", "left").join(c, "id_ref_campaign_fk", "left").join(
         rv, "id_ref_river_fk", "left"
     )
     verts = F.col("the_geom")[0]
