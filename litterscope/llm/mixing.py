@@ -20,9 +20,9 @@ WORD = re.compile(r"[\w@$]+")
 SYMBOLS = "#*$%&|<>!"
 #: Wanted shares of all words, by domain.
 TARGETS = {"prose": 0.97, "poor": 0.02, "toxic": 0.01}
-#: Labelled documents per domain that the classifier is fitted on; most projected-gradient steps, and the share of all
-#: words that counts as nothing: the fit ends when no domain is further from its goal, or a step moved none further.
-SAMPLE, STEPS, ENOUGH = 10_000, 25, 1e-4
+#: Labelled documents per domain that the classifier is fitted on, and the share of all words that counts as nothing:
+#: the fit ends once no domain can be further than this from its best attainable total.
+SAMPLE, ENOUGH = 10_000, 1e-4
 
 
 class Shape:
@@ -87,43 +87,66 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     return shaped.select(F.col("key").alias(key), "tokens", posterior.alias("posterior"))
 
 
-def rate_after(steps: list[np.ndarray], n: int) -> Column:
-    """A document's rate after the given gradient steps, each projected back to the range from 0 to 1."""
-    rate: Column = F.lit(1.0)
-    if steps:
-        history = F.array(*[F.array(*[F.lit(float(x)) for x in step]) for step in steps])
-        rate = F.aggregate(history, rate, lambda r, c: F.greatest(F.lit(0.0), F.least(F.lit(1.0), r - sum(c[k] * F.col("posterior")[k] for k in range(n)))))
-    return rate
+def nearest(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weights (from 0, with sum 1) of the weighted mean of ``points`` nearest to zero, starting from ``weights``."""
+    weights, kept = weights.copy(), np.arange(len(points))
+    while True:
+        system = np.pad(points[kept] @ points[kept].T, ((1, 0), (1, 0)), constant_values=1.0)
+        system[0, 0] = 0.0
+        now, best = weights[kept], np.linalg.pinv(system, hermitian=True)[0, 1:]
+        if (best > 0).all():
+            weights[kept] = best / best.sum()
+            return weights
+        reach = np.where(best <= 0, now / np.maximum(now - best, 1e-300), np.inf)
+        weights[kept] = now + reach.min() * (best - now)
+        weights[kept[reach.argmin()]] = 0.0
+        kept = np.delete(kept, reach.argmin())
+
+
+def chosen(slope: np.ndarray) -> Column:
+    """1 for documents that lower the distance to the goal, or leave it, when taken more often; else 0."""
+    return (sum(F.col("posterior")[k] * F.lit(float(c)) for k, c in enumerate(slope)) <= 0).cast("double")
 
 
 def fit_rates(posteriors: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
     """Add ``rate``, how often to take each document (0 to 1), so that expected words by domain match the targets.
 
-    Least squares by projected gradient: each step sums the words by domain
-    over all documents, and sends back one number per domain, scaled by the
-    domains' overlap.  The total is what the domain with the largest target can
-    supply without repeating a document; scarcer domains are then taken whole.
+    Least squares, with distances scaled by the domains' overlap.  Each pass
+    finds the choice of whole documents that the gradient at the present rates
+    favours, and the new rates are the best weighted mean of the choices so
+    far.  The gain that the gradient still promises bounds the distance to the
+    best attainable totals, so the fit ends at the targets or where no other
+    rates come closer, however short the last step was.  The total is what the
+    domain with the largest target can supply without repeating a document;
+    scarcer domains are then taken whole.
     """
     n, wanted = len(targets), np.array(list(targets.values()))
     p = [F.col("posterior")[k] for k in range(n)]
-    overlap = posteriors.agg(*[F.coalesce(F.sum(F.col("tokens") * p[i] * p[j]), F.lit(0.0)) for i in range(n) for j in range(n)]).first()
-    scale = np.array(overlap).reshape(n, n)
-    if not scale.any():
+
+    def totals(*factors: Column) -> np.ndarray:
+        return np.array(posteriors.agg(*[F.coalesce(F.sum(F.col("tokens") * x * p[k]), F.lit(0.0)) for x in factors for k in range(n)]).first())
+
+    overlap = totals(*p).reshape(n, n)
+    if not overlap.any():
         return posteriors.withColumn("rate", F.lit(1.0))
-    inverse = np.linalg.pinv(scale + np.eye(n) * 1e-6 * scale.max())
-    steps: list[np.ndarray] = []
-    goal, last = None, np.full(n, np.inf)
-    for _ in range(STEPS):
-        rated = posteriors.select("tokens", "posterior", rate_after(steps, n).alias("rate"))
-        totals = np.array(rated.agg(*[F.sum(F.col("tokens") * F.col("rate") * p[k]) for k in range(n)]).first())
-        if goal is None:
-            main = int(wanted.argmax())
-            goal = np.minimum(wanted / wanted[main] * totals[main], totals)
-        if min(abs(totals - goal).max(), abs(totals - last).max()) <= ENOUGH * goal.sum():
+    supply = overlap.sum(axis=0)
+    goal = np.minimum(wanted / wanted.max() * supply[wanted.argmax()], supply)
+    spread, axes = np.linalg.eigh(overlap / goal.sum())
+    axes, root = axes[:, spread > 1e-9 * spread.max()], np.sqrt(spread[spread > 1e-9 * spread.max()])
+    farthest = np.linalg.norm(axes * root, axis=1).max()
+    slopes, weights = np.zeros((1, n)), np.ones(1)
+    points = ((supply - goal) / goal.sum() @ axes / root)[None]
+    while True:
+        here = weights @ points
+        slope = axes @ (here / root)
+        point = (totals(chosen(slope)) - goal) / goal.sum() @ axes / root
+        if farthest * np.sqrt(max(here @ (here - point), 0.0)) <= ENOUGH:
             break
-        last = totals
-        steps.append(inverse @ (totals - goal))
-    return posteriors.withColumn("rate", rate_after(steps, n))
+        points, slopes = np.vstack([points, point]), np.vstack([slopes, slope])
+        weights = nearest(points, np.append(weights, 0.0))
+        points, slopes, weights = points[weights > 0], slopes[weights > 0], weights[weights > 0]
+    rate = sum(chosen(slope) * F.lit(float(w)) for slope, w in zip(slopes, weights))
+    return posteriors.withColumn("rate", F.least(F.lit(1.0), rate))
 
 
 def mix(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

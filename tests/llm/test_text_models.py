@@ -165,6 +165,19 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mix(rows(spark, ["a b", None, ""], "tokens string"), labels).where("taken").count() == 3
 
 
+def test_mix_ends_only_where_no_rates_come_closer(spark):
+    rng = np.random.default_rng(6)
+    p, tokens, wanted = rng.dirichlet([0.9, 0.05, 0.05], 4000), rng.integers(1, 500, 4000), np.array([0.97, 0.02, 0.01])
+    made = [(i, int(t), x.tolist()) for i, (t, x) in enumerate(zip(tokens, p))]
+    rated = mixing.fit_rates(spark.createDataFrame(made, "doc_id long, tokens long, posterior array<double>"))
+    rate = np.array([r.rate for r in rated.orderBy("doc_id").collect()])
+    supply, totals, overlap = tokens @ p, (tokens * rate) @ p, (p.T * tokens) @ p
+    goal = np.minimum(wanted / 0.97 * supply[0], supply)
+    slope = p @ np.linalg.solve(overlap, totals - goal)
+    promised = tokens @ (slope * rate - np.minimum(slope, 0))
+    assert np.sqrt(promised * overlap.diagonal().max()) <= 1.01 * mixing.ENOUGH * goal.sum()
+
+
 def test_urls(spark):
     urls = {
         "http://WWW.Example.com/en/1?x=/net/": ("www.example.com/en/", "allow"),
