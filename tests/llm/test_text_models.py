@@ -197,6 +197,15 @@ def test_urls(spark):
     assert (got[0].host, got[0].path, got[98].host, got[99].path) == ("www.example.com", "/en/1", "", "")
 
 
+def test_unwanted_hosts(spark):
+    # Made-up host names.
+    unwanted = ["royal-poker.net/a", "bigcasino24.org/", "free.porntube.net", "my-sex.org:80/", "hot.xxx/", "cheap-pharmacy.net/", "buyviagra.org/x", "pills.co/", "link-farm.info/", "spam.net/", "payday-loan.org/", "get-rich.info/"]
+    harmless = ["essex.ac.uk/", "pornic.fr/", "specialist.org/", "adult-education.org/", "alphabet.org/", "news.org/casino-history/", "pharmacy.org/", "spam-filter.org/", "a.b/", "abc"]
+    pages = spark.createDataFrame([*enumerate(f"https://{place}" for place in unwanted + harmless)], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filters.judge_urls(pages).collect()}
+    assert [got[i] for i in range(len(got))] == ["block"] * len(unwanted) + ["allow"] * len(harmless)
+
+
 def test_licences(spark):
     texts = ["A line.\nReleased under the MIT License.\nend", "Your driving license expired.", None, "", "This work is licensed under the GNU General Public License, version 3.", "w " * 30000]
     got = {r.doc_id: [(x.paragraph_no, x.family) for x in r.licences] for r in licence_scan.scan_licences(rows(spark, texts, "family string")).collect()}
