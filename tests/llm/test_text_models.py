@@ -210,3 +210,14 @@ def test_licences(spark):
     texts = ["A line.\nReleased under the MIT License.\nend", "Your driving license expired.", None, "", "This work is licensed under the GNU General Public License, version 3.", "w " * 30000]
     got = {r.doc_id: [(x.paragraph_no, x.family) for x in r.licences] for r in licence_scan.scan_licences(rows(spark, texts, "family string")).collect()}
     assert got == {0: [(1, "mit")], 1: [(0, "unknown")], 2: [], 3: [], 4: [(0, "gpl")], 5: []}
+
+
+def test_licence_texts_over_several_lines(spark):
+    texts = [
+        "import os\n\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions\n# are met:\n",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:",
+        "A story.\n\nThis program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public\nLicense as published by the Free Software Foundation, either version 3 of the\nLicense, or any later version.\nThe end.",
+        "The museum shows the source of the river and without\nwarrant the police could not search the house.",
+    ]
+    got = {r.doc_id: [(x.paragraph_no, x.family) for x in r.licences] for r in licence_scan.scan_licences(rows(spark, texts)).collect()}
+    assert got == {0: [(2, "bsd")], 1: [(0, "mit")], 2: [(2, "gpl")], 3: [(0, "unknown")]}
