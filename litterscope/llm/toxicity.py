@@ -26,8 +26,8 @@ QUOTED_SHARE = 0.25
 CLOSENESS = (1.0, 0.8, 0.6)
 #: Labelled documents per label that the lexicon is learned from, and occurrences with different neighbours a term needs.
 SAMPLE, LEAST_CONTEXTS = 20_000, 3
-#: Expected number of words that pass for terms by chance; a term with more harmless neighbours than this is only matched as spelled.
-CHANCE, MOST_NEIGHBOURS = 0.05, 1
+#: Expected number of words that pass for terms by chance.
+CHANCE = 0.05
 
 
 def allowed_edits(term: str) -> int:
@@ -168,16 +168,26 @@ def _is_quoted(text: str, start: int, end: int) -> bool:
     return not REPORTING.isdisjoint(near)
 
 
-def scorer(lexicon: dict[str, float], harmless: dict[str, str], prior: float):
-    """A function from a text to its score and its numbers of direct and of quoted hits."""
-    automaton = LexiconAutomaton(sorted(lexicon))
-    crowded = {term for term, n in Counter(harmless.values()).items() if n > MOST_NEIGHBOURS}
+def chance_neighbours(harmless: dict[str, tuple[str, int]]) -> dict[str, float]:
+    """By term, the chance that an unknown word near it is harmless.
+
+    As many new harmless neighbours are to be expected as occur only once in the clean sample, against one misspelling.
+    """
+    once = Counter(term for term, n in harmless.values() if n == 1)
+    return {term: n / (n + 1) for term, n in once.items()}
+
+
+def scorer(lexicon: dict[str, float], harmless: dict[str, tuple[str, int]], prior: float):
+    """A function from a text to its score and its numbers of direct and of quoted hits.
+
+    Known harmless words never count; other inexact hits count less, the likelier new harmless neighbours of their term are.
+    """
+    automaton, doubt = LexiconAutomaton(sorted(lexicon)), chance_neighbours(harmless)
     known: dict[str, tuple[str, int] | None] = {}
 
     def hit(word: str) -> tuple[str, int] | None:
         if word not in known:
-            found = None if word in harmless else automaton.match(word) or automaton.match(word.translate(LOOKALIKES))
-            known[word] = None if found and found[1] and found[0] in crowded else found
+            known[word] = None if word in harmless else automaton.match(word) or automaton.match(word.translate(LOOKALIKES))
         return known[word]
 
     def score(text: str | None) -> tuple[float, int, int]:
@@ -192,26 +202,25 @@ def scorer(lexicon: dict[str, float], harmless: dict[str, str], prior: float):
                 term, edits = match
                 inside = _is_quoted(text, *found.span())
                 direct, quoted = direct + (not inside), quoted + inside
-                clean += math.log(1 - lexicon[term] * CLOSENESS[edits] * (QUOTED_SHARE if inside else 1.0))
+                trust = CLOSENESS[edits] * (1 - doubt.get(term, 0.0) if edits else 1.0)
+                clean += math.log(1 - lexicon[term] * trust * (QUOTED_SHARE if inside else 1.0))
         return 1 - math.exp(clean), direct, quoted
 
     return score
 
 
-def harmless_neighbours(clean: DataFrame, lexicon: dict[str, float], key: str = "doc_id", text: str = "text") -> dict[str, str]:
-    """Words of clean labelled documents that lie near a term by chance, with that term; bounded by the sample."""
+def harmless_neighbours(clean: DataFrame, lexicon: dict[str, float], key: str = "doc_id", text: str = "text") -> dict[str, tuple[str, int]]:
+    """Words of clean labelled documents that lie near a term by chance, with that term and how often they occur; bounded by the sample."""
     sample = bounded_sample(clean.withColumn("_all", F.lit(1)), key, "_all", SAMPLE)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton, seen = LexiconAutomaton(sorted(lexicon)), set()
+        automaton = LexiconAutomaton(sorted(lexicon))
         for batch in batches:
-            new = {chunk for text in batch["text"] for chunk in (text or "").split()} - seen
-            seen |= new
-            words = {w for chunk in new for w in WORD.findall(chunk.lower())}
-            found = [(w, match[0]) for w in words if w not in lexicon and (match := automaton.match(w))]
-            yield pd.DataFrame(found, columns=["word", "term"], dtype=object)
+            found = [(w, match[0], n) for w, n in zip(batch["word"], batch["n"]) if w not in lexicon and (match := automaton.match(w))]
+            yield pd.DataFrame(found, columns=["word", "term", "n"])
 
-    return dict(sample.select(F.col(text).alias("text")).mapInPandas(run, "word string, term string").distinct().collect())
+    near = count_words(sample.select(F.col(text).alias("text"))).mapInPandas(run, "word string, term string, n long")
+    return {r.word: (r.term, r.n) for r in near.collect()}
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:

@@ -132,6 +132,16 @@ def test_toxicity(spark):
     assert {r.predicted for r in toxicity.score_toxicity(docs, labelled.limit(0)).collect()} == {0}
 
 
+def test_misspelled_terms_with_harmless_neighbours():
+    # Made-up sentences.
+    harmless = {"closer": ("loser", 40), "lower": ("loser", 90), "crash": ("trash", 30), "brash": ("trash", 4)}
+    score = toxicity.scorer({"loser": 0.99, "trash": 0.99}, harmless, prior=0.01)
+    assert all(score(text)[0] >= 0.5 for text in ("you looser", "you tr4sh", "what a trassh"))
+    assert all(score(text)[1:] == (0, 0) for text in ("come closer", "a lower bridge", "a brash crash"))
+    rare = toxicity.scorer({"loser": 0.99}, {w: ("loser", 1) for w in ("closer", "lower", "poser")}, prior=0.01)
+    assert 0.01 < rare("a looser knot")[0] < 0.5
+
+
 def test_forward_sum_equals_all_segmentations():
     pieces, chances = ["▁", "▁a", "a", "ab", "b", "ba", "aba"], np.arange(1, 8)[:, None] / 28.0
 
