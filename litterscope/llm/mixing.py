@@ -12,8 +12,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litterscope.llm.common import bounded_sample, documents, stored
-from litterscope.llm.toxicity import learn_lexicon
+from litterscope.llm.common import documents, stored
+from litterscope.llm.toxicity import labelled_sample, learn_lexicon
 from litterscope.session import ship_package
 
 WORD = re.compile(r"[\w@$]+")
@@ -67,11 +67,12 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     ship_package(docs.sparkSession)
     names = list(TARGETS)
     domain = F.when(F.col("toxic") == 1, names.index("toxic")).when(F.col("quality") == 0, names.index("poor")).otherwise(names.index("prose"))
-    known = docs.select(key, text).join(labels.select(key, "toxic", "quality").dropna(), key).withColumn("domain", domain.cast("double"))
-    terms = frozenset(learn_lexicon(known, key, text))
+    named = labels.select(key, "toxic", "quality").dropna().withColumn("domain", domain.cast("double"))
+    known = labelled_sample(docs, named, "domain", SAMPLE, key, text)
+    terms = frozenset(learn_lexicon(known, text))
     shaped = stored(with_shape(docs, terms, key, text), "document-shapes")
-    sample = bounded_sample(shaped.join(known.select(F.col(key).alias("key"), "domain"), "key"), "key", "domain", SAMPLE)
-    sample = stored(sample.select("domain", array_to_vector("features").alias("features")).coalesce(1), "domain-sample")
+    sample = stored(with_shape(known, terms, "domain", text), "sample-shapes").coalesce(1)
+    sample = stored(sample.select(F.col("key").alias("domain"), array_to_vector("features").alias("features")), "domain-sample")
     found = [r.domain for r in sample.select("domain").distinct().collect()]
     if len(found) < 2:
         sure = int(found[0]) if found else 0
@@ -163,8 +164,13 @@ def mix(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
 
 def take_mix(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that the mix takes, with their own columns."""
-    return docs.join(mix(docs, labels, key, text).where("taken").select(key), key, "left_semi").select(*docs.columns)
+    """The documents that the mix takes, with their own columns.
+
+    Documents without a key have no rate of their own and all stay; rows that
+    repeat a key are taken or left together.
+    """
+    taken = docs.join(mix(docs, labels, key, text).where("taken").select(key), key, "left_semi").select(*docs.columns)
+    return taken.unionByName(docs.where(F.col(key).isNull()))
 
 
 def document_mix(spark: SparkSession, data_root: str) -> DataFrame:

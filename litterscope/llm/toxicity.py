@@ -20,7 +20,8 @@ LOOKALIKES = str.maketrans("013457@$", "oieastas")
 #: Words around a hit that are looked at, and words that report what somebody else said.
 WINDOW = 6
 REPORTING = frozenset("said says wrote called word term quote quoted insult sagte schrieb nannte wort dit écrit appelé mot dijo escribió llamó palabra".split())
-QUOTES = "\"“”„«»‘’"
+#: Quotation marks; an apostrophe between two letters is none.
+QUOTES = re.compile(r"(?<!\w)[\"“”„«»‘’]|[\"“”„«»‘’](?!\w)")
 #: A quoted or reported term counts so much; so does a term at edit distance 0, 1, 2.
 QUOTED_SHARE = 0.25
 CLOSENESS = (1.0, 0.8, 0.6)
@@ -114,58 +115,86 @@ class LexiconAutomaton:
         return min(ends)[::-1] if ends else None
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word, n``: how often each lower-cased word occurs, counted within each batch before the shuffle."""
+def count_words(texts: DataFrame, own: frozenset[str] | None = None) -> DataFrame:
+    """``word, n``: how often each lower-cased word occurs, counted within each batch before the shuffle.
+
+    With ``own``, only those words count, and only where they are neither quoted nor reported.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             chunks: Counter[str] = Counter()
-            for text in batch["text"]:
-                chunks.update((text or "").split())
             counts: Counter[str] = Counter()
+            for text in batch["text"]:
+                if own is None:
+                    chunks.update((text or "").split())
+                elif not own.isdisjoint(WORD.findall(text := (text or "").lower())):
+                    words = list(WORD.finditer(text))
+                    counts.update(w[0] for at, w in enumerate(words) if w[0] in own and not is_quoted(text, words, at))
             for chunk, n in chunks.items():
                 for word in WORD.findall(chunk.lower()):
                     counts[word] += n
-            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+            if counts:
+                yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
     return texts.mapInPandas(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_lexicon(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> dict[str, float]:
-    """Terms and how likely a document with one is toxic, from labelled documents.
+def labelled_sample(docs: DataFrame, labels: DataFrame, group: str, most: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Texts of about ``most`` labelled documents of each value of ``group``, stored with all columns of ``labels``.
+
+    The labels are sampled before any text is read, so only their bounded
+    number of keys travels and the documents stay where they are.
+    """
+    chosen = stored(bounded_sample(labels.where(F.col(group).isNotNull()), key, group, most), "labelled-keys")
+    return stored(docs.select(key, text).join(F.broadcast(chosen), key), "labelled-sample")
+
+
+def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic") -> dict[str, float]:
+    """Terms and how likely a document with one is toxic, from a bounded sample of labelled documents.
 
     A term must occur between ``LEAST_CONTEXTS`` different pairs of neighbours
     in toxic documents, so a passage copied into many of them teaches nothing,
-    and more often than a word of its frequency would by chance.
+    and more often than a word of its frequency would by chance.  Harmless
+    documents speak against a term only where they use it themselves, not
+    where they quote or report it.
     """
-    rows = stored(bounded_sample(labelled.where(F.col(label).isin(0, 1)), key, label, SAMPLE).select(label, text), "labelled-sample")
+    rows = labelled.where(F.col(label).isin(0, 1)).select(label, text)
     words = F.concat(F.array(F.lit("")), F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"([\p{L}\p{N}_@$]+)")), F.array(F.lit("")))
     spread = rows.where(F.col(label) == 1).select(words.alias("w")).select(
         F.inline(F.expr("transform(slice(w, 2, size(w) - 2), (x, i) -> struct(x AS word, xxhash64(w[i], w[i + 2]) AS context))"))
     )
     frequent = spread.groupBy("word").agg(F.approx_count_distinct("context").alias("contexts"), F.count("*").alias("toxic"))
-    harmless = count_words(rows.where(F.col(label) == 0).select(F.col(text).alias("text"))).withColumnRenamed("n", "clean")
-    counts = (
-        frequent.where((F.col("contexts") >= LEAST_CONTEXTS) & (F.length("word") > 2))
-        .join(harmless, "word", "left")
-        .fillna(0, ["clean"])
-        .where(F.col("toxic") > 20 * F.col("clean"))
-    )
     sizes = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
     if not sizes.get(1):
         return {}
     share = sizes[1] / sum(sizes.values())
-    counts = counts.where(F.col("contexts") >= math.log(CHANCE / 1e5) / math.log(min(share, 0.9)))
-    return {r.word: (r.toxic + 0.5) / (r.toxic + r.clean + 1) for r in counts.orderBy(F.desc("toxic"), "word").limit(5_000).collect()}
-
-
-def _is_quoted(text: str, start: int, end: int) -> bool:
-    """Whether a quotation mark stands on both sides nearby, or a reporting word in the context window."""
-    before, after = text[max(0, start - 60) : start], text[end : end + 60]
-    if any(q in before for q in QUOTES) and any(q in after for q in QUOTES):
+    least = max(LEAST_CONTEXTS, math.log(CHANCE / 1e5) / math.log(min(share, 0.9)))
+    clean = rows.where(F.col(label) == 0).select(F.col(text).alias("text"))
+    harmless = count_words(clean).withColumnRenamed("n", "clean")
+    candidates = frequent.where((F.col("contexts") >= least) & (F.length("word") > 2)).join(harmless, "word", "left")
+    found = {r.word: r.toxic for r in candidates.where(F.col("toxic") > F.coalesce("clean", F.lit(0))).collect()}
+    own = {r.word: r.n for r in count_words(clean, frozenset(found)).collect()}
+    return {word: (n + 0.5) / (n + own.get(word, 0) + 1) for word, n in found.items() if n > 20 * own.get(word, 0)}
+
+
+def _opens(text: str, at: int) -> bool:
+    """Whether the quotation mark at a place opens a quotation."""
+    before, after = text[at - 1 : at] if at else "", text[at + 1 : at + 2]
+    if not before.strip() and not after.strip():
+        return text[at] == "«"
+    return not before.strip() or before in "([{-–—"
+
+
+def is_quoted(text: str, words: list[re.Match], at: int) -> bool:
+    """Whether a word stands between an opening and a closing mark, or near a reporting word, in its context window."""
+    near = words[max(0, at - WINDOW) : at + WINDOW + 1]
+    start, end = words[at].span()
+    before = [m.start() for m in QUOTES.finditer(text, max(0, near[0].start() - 1), start)]
+    after = QUOTES.search(text, end, near[-1].end() + 2)
+    if before and after and _opens(text, before[-1]) and not _opens(text, after.start()):
         return True
-    near = WORD.findall(before)[-WINDOW:] + WORD.findall(after)[:WINDOW]
-    return not REPORTING.isdisjoint(near)
+    return any(word[0] in REPORTING for word in near if word is not words[at])
 
 
 def chance_neighbours(harmless: dict[str, tuple[str, int]]) -> dict[str, float]:
@@ -197,10 +226,11 @@ def scorer(lexicon: dict[str, float], harmless: dict[str, tuple[str, int]], prio
         if not any([hit(w) for w in set(WORD.findall(text))]):
             return prior, 0, 0
         clean, direct, quoted = math.log(1 - prior), 0, 0
-        for found in WORD.finditer(text):
+        words = list(WORD.finditer(text))
+        for at, found in enumerate(words):
             if match := hit(found[0]):
                 term, edits = match
-                inside = _is_quoted(text, *found.span())
+                inside = is_quoted(text, words, at)
                 direct, quoted = direct + (not inside), quoted + inside
                 trust = CLOSENESS[edits] * (1 - doubt.get(term, 0.0) if edits else 1.0)
                 clean += math.log(1 - lexicon[term] * trust * (QUOTED_SHARE if inside else 1.0))
@@ -209,29 +239,32 @@ def scorer(lexicon: dict[str, float], harmless: dict[str, tuple[str, int]], prio
     return score
 
 
-def harmless_neighbours(clean: DataFrame, lexicon: dict[str, float], key: str = "doc_id", text: str = "text") -> dict[str, tuple[str, int]]:
-    """Words of clean labelled documents that lie near a term by chance, with that term and how often they occur; bounded by the sample."""
-    sample = bounded_sample(clean.withColumn("_all", F.lit(1)), key, "_all", SAMPLE)
+def harmless_neighbours(clean: DataFrame, lexicon: dict[str, float], text: str = "text") -> dict[str, tuple[str, int]]:
+    """Words of a bounded clean sample that lie near a term by chance, with that term and how often they occur."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = LexiconAutomaton(sorted(lexicon))
         for batch in batches:
             found = [(w, match[0], n) for w, n in zip(batch["word"], batch["n"]) if w not in lexicon and (match := automaton.match(w))]
-            yield pd.DataFrame(found, columns=["word", "term", "n"])
+            if found:
+                yield pd.DataFrame(found, columns=["word", "term", "n"])
 
-    near = count_words(sample.select(F.col(text).alias("text"))).mapInPandas(run, "word string, term string, n long")
+    near = count_words(clean.select(F.col(text).alias("text"))).mapInPandas(run, "word string, term string, n long")
     return {r.word: (r.term, r.n) for r in near.collect()}
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
     """One row per document: ``score`` from 0 to 1, ``predicted``, and its direct and quoted hits.
 
-    ``labelled`` holds texts with a 0/1 ``label``; other labels are ignored.
-    Null and empty texts get the score of a text without hits.
+    ``labelled`` is a bounded sample of texts with a 0/1 ``label``, such as
+    ``labelled_sample`` takes; other labels are ignored.  Null and empty texts
+    get the score of a text without hits, as all texts do when none is labelled
+    toxic.  Repeated rows are scored one by one, and an empty table gives an
+    empty result.
     """
     ship_package(docs.sparkSession)
-    lexicon = learn_lexicon(labelled, key, text, label)
-    harmless = harmless_neighbours(labelled.where(F.col(label) == 0), lexicon, key, text)
+    lexicon = learn_lexicon(labelled, text, label)
+    harmless = harmless_neighbours(labelled.where(F.col(label) == 0), lexicon, text)
     schema = f"key {docs.schema[key].dataType.simpleString()}, score double, direct_hits long, quoted_hits long"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -248,6 +281,5 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", te
 def document_toxicity(spark: SparkSession, data_root: str) -> DataFrame:
     """Scores of all documents; a fifth of them, chosen by a checksum of the id, never teaches the lexicon."""
     docs, held_out = documents(spark, data_root), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labels = spark.read.parquet(f"{data_root}/labels.parquet").where(~held_out).select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    return score_toxicity(docs, labelled).withColumn("held_out", held_out)
+    labels = spark.read.parquet(f"{data_root}/labels.parquet").where(~held_out & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    return score_toxicity(docs, labelled_sample(docs, labels, "toxic", SAMPLE)).withColumn("held_out", held_out)

@@ -21,7 +21,7 @@ def test_packing_matches_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
     folder, capacity = os.environ["TOKENIZER_DIR"], 64
-    texts = [None, "", "a", "don't  stop\n\n été 12€ 漢字", " x " * 100, "The river. " * 500, "end", "end"]
+    texts = [None, "", "a", "don't  stop\n\n été 12€ 漢字", "a <|endoftext|>  b<|endoftext|>", " x " * 100, "The river. " * 500, "end", "end"]
     docs = rows(spark, texts, "length string")
     reader = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     pieces = packing.tokenize_pieces(docs, capacity, folder).cache()
@@ -132,6 +132,25 @@ def test_toxicity(spark):
     assert {r.predicted for r in toxicity.score_toxicity(docs, labelled.limit(0)).collect()} == {0}
 
 
+def test_quotation_marks_and_apostrophes():
+    # Made-up sentences.
+    score = toxicity.scorer({"loser": 0.99}, {}, prior=0.01)
+    direct = ["You’re a loser and you’ll stay one", '"Hi," they said to me there and then: what a loser he is. Then came "bye"', "a loser", "‘Yes’ loser ‘no’"]
+    quoted = ["they yelled “loser” at me", 'a "loser", they yelled', "on cria « loser » dans la rue", "man rief „loser“ herüber", "‘you loser’"]
+    assert [score(text)[1:] for text in direct + quoted] == [(1, 0)] * 4 + [(0, 1)] * 5
+    assert score("loser " + "x" * 80 + " said")[1:] == (0, 1)
+
+
+def test_terms_that_clean_texts_quote_are_learned(spark):
+    # Made-up insults and sentences.
+    rng = random.Random(8)
+    plain = lambda: " ".join(f"word{rng.randint(0, 3000)}" for _ in range(20))
+    data = [(f"{plain()} blorgface {plain()}", 1) for _ in range(60)] + [(f'{plain()} "blorgface" {plain()}', 0) for _ in range(20)]
+    data += [(plain(), 0) for _ in range(300)]
+    labelled = spark.createDataFrame(data, "text string, toxic int")
+    assert toxicity.learn_lexicon(labelled).keys() == {"blorgface"}
+
+
 def test_misspelled_terms_with_harmless_neighbours():
     # Made-up sentences.
     harmless = {"closer": ("loser", 40), "lower": ("loser", 90), "crash": ("trash", 30), "brash": ("trash", 4)}
@@ -156,7 +175,7 @@ def test_forward_sum_equals_all_segmentations():
 def test_languages(spark):
     speech = {"en": "the river was full of things that people threw away", "fr": "la rivière était pleine de choses que les gens jettent"}
     labelled = spark.createDataFrame([(i, t, k) for i, (k, t) in enumerate([*speech.items()] * 5)] + [(99, "abc", None)], "doc_id long, text string, lang string")
-    docs = rows(spark, ["people of the river", "les gens de la rivière", None, "12 !", "the" * 5000], "lang string")
+    docs = rows(spark, ["people of the river", "les gens de la rivière", None, "12 ! ½²", "the" * 5000], "lang string")
     got = {r.doc_id: r for r in language_id.identify_languages(docs, labelled).collect()}
     assert [got[i].lang_pred for i in range(5)] == ["en", "fr", "und", "und", "en"]
 
