@@ -76,19 +76,19 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
 
 def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that stay, with their own columns; texts that can't repeat are never shuffled."""
+    """One row of each text, with its own columns; texts that can't repeat are never shuffled.
+
+    The row with the largest key stays, one of them if several have it; a row
+    without a key stays where no other has one.  Equal rows are merged before
+    they are shuffled, so a text that fills most of the table is no burden.
+    """
     names = docs.columns
-    digests = stored(docs.select(key, text_digest(text).alias("text_sha256")), "text-digests")
+    digests = stored(docs.select(text_digest(text).alias("text_sha256")), "text-digests")
     pieces, bits = repeated_filter(digests)
     whole = docs.select(F.struct(*names).alias("_row"), text_digest(text).alias("text_sha256"))
     flagged = with_possible_repeats(whole, stored(pieces, "repeated-filter"), bits)
-    keepers = (
-        with_possible_repeats(digests, pieces, bits).where("_may_repeat")
-        .groupBy("text_sha256").agg(F.max(key).alias("_keep"))
-    )
-    single = flagged.where(~F.col("_may_repeat")).select("_row.*")
-    several = flagged.where("_may_repeat").withColumn("_keep", F.col("_row")[key])
-    return single.unionByName(several.join(keepers, ["text_sha256", "_keep"], "left_semi").select("_row.*"))
+    several = flagged.where("_may_repeat").groupBy("text_sha256").agg(F.max_by("_row", F.struct(F.col("_row")[key])).alias("_row"))
+    return flagged.where(~F.col("_may_repeat")).select("_row.*").unionByName(several.select("_row.*"))
 
 
 def exact_duplicates(spark: SparkSession, data_root: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litterscope.llm.common import documents, numbered, stored
-from litterscope.operators.graph import connected_components
 from litterscope.session import ship_package
 
 WORD = re.compile(r"[^\W_]+")
@@ -121,6 +120,27 @@ def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(run, "key long, content string, bands array<long>")
 
 
+def least_reached(links: DataFrame) -> DataFrame:
+    """``key, label`` for links ``src, dst``: the least key reached from each key that is not itself the least.
+
+    Each round ties the larger neighbours of a key to its least neighbour, then
+    the smaller ones, until every key is tied to the least key alone.  Rounds
+    are stored, so the next one starts from a table of known size.
+    """
+    edges = stored(links.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).where("a <> b").distinct(), "ties")
+    before = None
+    while True:
+        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == before or not now[0]:
+            return edges.select(F.col("a").alias("key"), F.col("b").alias("label"))
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("least"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
+        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        ties = larger.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        edges, before = stored(ties.where("a <> b").distinct(), "ties"), now
+
+
 def candidate_groups(classes: DataFrame) -> DataFrame:
     """Classes linked through equal band hashes: ``key, group``.
 
@@ -132,9 +152,8 @@ def candidate_groups(classes: DataFrame) -> DataFrame:
     heads = banded.groupBy("band").agg(F.min("key").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     own = banded.join(heads, "band").groupBy("key").agg(F.collect_set("head").alias("heads"))
     ends = own.select(F.explode(F.array_union("heads", F.array("key"))).alias("src"), F.array_min("heads").alias("dst"))
-    edges = stored(ends.where("src <> dst").distinct(), "band-edges")
-    vertices = edges.select(F.col("src").alias("v")).union(edges.select("dst")).distinct()
-    return connected_components(vertices, edges).select(F.col("v").alias("key"), F.col("label").alias("group"))
+    found = least_reached(ends)
+    return found.union(found.select("label", "label").distinct()).toDF("key", "group")
 
 
 def verified_links(members: DataFrame) -> DataFrame:
@@ -192,9 +211,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     members = groups.join(classes.select("key", "copies"), "key")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     links = stored(verified_links(stored(texts.join(members, "key"), "near-candidates")), "near-links")
-    tied = links.where("key <> head").select(F.col("key").alias("src"), F.col("head").alias("dst"))
-    ends = tied.select(F.col("src").alias("v")).union(tied.select("dst")).distinct()
-    labels = connected_components(ends, tied).select(F.col("v").alias("key"), "label")
+    labels = least_reached(links.select(F.col("key").alias("src"), F.col("head").alias("dst")))
     figures = classes.select("content", "key", "copies").join(links.groupBy("key").agg(F.sum("linked").alias("linked")), "key", "left").join(labels, "key", "left")
     merged = figures.select(
         "content", F.coalesce("label", "key").alias("class_id"), (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")
@@ -203,9 +220,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def keep_one_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the least key of each class, with its own columns."""
+    """The document with the least key of each class, with its own columns.
+
+    Documents without a key can't be named in a class and all stay; rows that
+    repeat a key stay or go together.
+    """
     first = near_duplicates(docs, key, text).where(F.col(key) == F.col("class_id")).select(key)
-    return docs.join(first, key, "left_semi").select(*docs.columns)
+    return docs.join(first, key, "left_semi").select(*docs.columns).unionByName(docs.where(F.col(key).isNull()))
 
 
 def document_near_duplicates(spark: SparkSession, data_root: str) -> DataFrame:
