@@ -18,6 +18,8 @@ from litterscope.llm.common import documents, numbered, stored
 #: The vocabulary's split of a text into units that are encoded one by one.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The vocabulary's one special token; a text that holds its string gets its id.
+SPECIAL, SPECIAL_ID = "<|endoftext|>", (50256).to_bytes(4, "little")
 #: A space between other white space belongs to a longer run; elsewhere a unit always starts at a space.
 INNER_SPACE = re.compile(r"\s \s")
 #: Encoded units that a task remembers before it starts afresh.
@@ -40,6 +42,10 @@ class Encoder:
 
     def __call__(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
+        if SPECIAL in text:
+            return SPECIAL_ID.join(map(self, text.split(SPECIAL)))
+        if not text:
+            return b""
         if INNER_SPACE.search(text):
             units = self.units(text)
         else:
