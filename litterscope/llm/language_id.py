@@ -16,8 +16,8 @@ from litterscope.session import ship_package
 VOCABULARY = "piece_bpe_32k.model"
 #: Labelled documents per language that the probabilities are learned from, and passes of expectation-maximisation.
 SAMPLE, PASSES = 400, 3
-#: Longest vocabulary piece used; longer ones are spelled by shorter ones.
-LONGEST = 6
+#: Longer words are handled in parts of so many letters.
+PART = 40
 #: Log-probability of a letter that no piece covers, and each piece's share that never falls to zero.
 UNKNOWN, FLOOR = -14.0, 1e-7
 WORD_MARK = "▁"
@@ -29,11 +29,18 @@ def vocabulary(folder: str) -> list[str]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, VOCABULARY))
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    return sorted({p.lower() for p in pieces if len(p) <= LONGEST and all(c.isalpha() or c == WORD_MARK for c in p)})
+    return sorted({p.lower() for p in pieces if all(c.isalpha() or c == WORD_MARK for c in p)})
 
 
 def words_of(text: pd.Series) -> pd.Series:
-    return text.str.lower().str.findall(r"[^\W\d_]+")
+    """Runs of letters.  Signs such as ½ are word characters to a pattern, but no letters, and are left out."""
+
+    def letters(words: list[str]) -> list[str]:
+        if not words or "".join(words).isalpha():
+            return words
+        return [run for word in words for run in "".join(c if c.isalpha() else " " for c in word).split()]
+
+    return text.str.lower().str.findall(r"[^\W\d_]+").map(letters)
 
 
 class Lattice:
@@ -44,10 +51,11 @@ class Lattice:
         self.codes = np.zeros(0x110000, np.int64)
         self.codes[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
         self.base = len(letters) + 2
-        names = np.array([self._name([self.codes[ord(c)] for c in p]) for p in pieces], np.uint64)
-        self.powers = [np.uint64(pow(self.base, i, 1 << 64)) for i in range(LONGEST)]
-        self.order = np.argsort(names)
-        self.names = names[self.order]
+        endings = {p[at:]: -1 for p in pieces for at in range(len(p))} | {p: i for i, p in enumerate(pieces)}
+        names = np.array([self._name([self.codes[ord(c)] for c in e]) for e in endings], np.uint64)
+        self.powers = [np.uint64(pow(self.base, i, 1 << 64)) for i in range(max(map(len, pieces)))]
+        order = np.argsort(names)
+        self.names, self.piece = names[order], np.array(list(endings.values()))[order]
 
     def _name(self, codes) -> int:
         name = 0
@@ -60,14 +68,18 @@ class Lattice:
         matrix = self.codes[np.frombuffer("".join([WORD_MARK + w for w in words]).encode("utf-32-le"), "<u4")].astype(np.uint64)
         matrix = matrix.reshape(len(words), -1)
         for end in range(1, matrix.shape[1] + 1):
-            name = np.zeros(len(words), np.uint64)
-            for length in range(1, min(LONGEST, end) + 1):
-                name = name + matrix[:, end - length] * self.powers[length - 1]
+            rows, name = np.arange(len(words)), np.zeros(len(words), np.uint64)
+            for length in range(1, min(len(self.powers), end) + 1):
+                # Only words whose last letters end some piece are looked at further.
+                name = name + matrix[rows, end - length] * self.powers[length - 1]
                 at = np.searchsorted(self.names, name)
                 at[at == len(self.names)] = 0
-                rows = np.flatnonzero(self.names[at] == name)
-                if len(rows):
-                    yield end, length, rows, self.order[at[rows]]
+                alive = self.names[at] == name
+                rows, name, pieces = rows[alive], name[alive], self.piece[at[alive]]
+                if not len(rows):
+                    break
+                if (whole := pieces >= 0).any():
+                    yield end, length, rows[whole], pieces[whole]
 
     def forward(self, words: list[str], chances: np.ndarray) -> np.ndarray:
         """Log-probability of each word in each language (columns of ``chances``), summed over segmentations."""
@@ -126,8 +138,8 @@ def learn_pieces(pieces: list[str], words: list[str], counts: np.ndarray) -> np.
 def train(labelled: DataFrame, pieces: list[str], key: str, text: str, lang: str) -> tuple[list[str], np.ndarray]:
     """Piece probabilities per language, each language's bounded sample in one task."""
     sample = bounded_sample(labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()), key, lang, SAMPLE)
-    words = F.explode(F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"(\p{L}+)"))).alias("word")
-    counted = sample.select(F.col(lang).alias("lang"), words).where("length(word) <= 40").groupBy("lang", "word").agg(F.count("*").alias("n"))
+    words = F.explode(F.regexp_extract_all(F.lower(F.col(text)), F.lit(rf"(\p{{L}}{{1,{PART}}})"))).alias("word")
+    counted = sample.select(F.col(lang).alias("lang"), words).groupBy("lang", "word").agg(F.count("*").alias("n"))
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         chances = learn_pieces(pieces, list(rows["word"]), rows["n"].to_numpy(float))
@@ -144,7 +156,8 @@ def identify_languages(
 
     The score compares mean log-probabilities per letter, so it doesn't
     saturate on long texts.  ``und`` with score 0 where the text is null or has
-    no letter, or where nothing could be learned.
+    no letter, or where nothing could be learned.  Repeated rows are judged one
+    by one, and an empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
     pieces = vocabulary(tokenizer_dir or os.environ["TOKENIZER_DIR"])
@@ -161,8 +174,7 @@ def identify_languages(
                     known.clear()
                 new = list({w for words in texts for w in words}.difference(known))
                 if new and names:
-                    # Words over 40 letters are scored by parts of 40.
-                    cuts = [[w[i : i + 40] for i in range(0, len(w), 40)] for w in new]
+                    cuts = [[w[i : i + PART] for i in range(0, len(w), PART)] for w in new]
                     parts = list({c for cut in cuts for c in cut})
                     value = dict(zip(parts, lattice.forward(parts, model.value)))
                     known.update((w, value[cut[0]] if len(cut) == 1 else sum(value[c] for c in cut)) for w, cut in zip(new, cuts))
