@@ -5,8 +5,9 @@ pending ones as its batch, (3) computes their fact rows, (4) replaces the
 batch campaigns' rows in the six fact tables, (5) recomputes the river and
 segment rows the batch can change, from all published link rows (the history
 of earlier batches included) and upserts them by id, (6) rebuilds the map
-features, (7) marks the batch computed, and writes everything as one new store
-version.  Replaying a batch or running with nothing pending changes nothing.
+features, (7) marks the batch computed, and publishes one new store version.  Only buckets
+that hold a changed row are written, and only features of changed rows rebuilt;
+all other files stay as they are.  Replaying a batch or running with nothing pending changes nothing.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from litterscope.sources.tables import SurveyTables
 
 FLAGS = "campaign_flags"
 LEDGER_TABLE = "ledger"
+SORT_KEYS = {"campaign_river": ["id_ref_campaign_fk", "distance"], "trajectory_point": ["id_ref_campaign_fk", "time", "id"]}
 
 
 def effective_flags(campaign: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -76,14 +78,14 @@ def _replace(old: DataFrame | None, fresh: DataFrame, batch: DataFrame, key: str
     if old is None:
         return fresh
     kept = old.join(batch.select(F.col("campaign_id").alias(key)), key, "left_anti")
-    return kept.unionByName(fresh.select(*kept.columns))
+    return kept.select(*fresh.columns).unionByName(fresh)
 
 
 def _upsert(old: DataFrame | None, fresh: DataFrame) -> DataFrame:
     if old is None:
         return fresh
     kept = old.join(fresh.select("id"), "id", "left_anti")
-    return kept.unionByName(fresh.select(*kept.columns))
+    return kept.select(*fresh.columns).unionByName(fresh)
 
 
 def empty_ledger(spark: SparkSession) -> DataFrame:
@@ -106,63 +108,74 @@ def refresh(
     batch = cut_lineage(pending(ledger))
     if prev["river"] is not None and batch.isEmpty():
         return batch_report(batch, prev["trajectory_point_river"], prev["campaign_river"], prev["trash_river"])
-    fresh = run_batch(t, batch, run_ts)
-    facts = {}
-    fresh_facts = fresh.facts()
-    fresh_facts["campaign_river"] = cut_lineage(fresh_facts["campaign_river"])
-    fresh_facts["trash_river"] = cut_lineage(fresh_facts["trash_river"])
-    for name, key in FACT_TABLES.items():
-        facts[name] = _replace(_strip_features(prev[name]), fresh_facts[name], batch, key)
-    snapped = facts["trajectory_point_river"]
-    # Rivers the batch can change: matched now, matched by its campaigns before, or never published.
-    touched = fresh_facts["trajectory_point_river"].select(F.col("id_ref_river_fk").alias("id"))
-    if prev["trajectory_point_river"] is not None:
-        before = prev["trajectory_point_river"].join(
-            batch.select(F.col("campaign_id").alias("id_ref_campaign_fk")), "id_ref_campaign_fk", "left_semi"
-        )
-        touched = touched.unionByName(before.select(F.col("id_ref_river_fk").alias("id")))
-    if prev["river"] is not None:
-        touched = touched.unionByName(t.river.select("id").join(prev["river"].select("id"), "id", "left_anti"))
-        # A segment that is new on a published river repeats that river's figures.
-        new_segments = t.segment.join(prev["segment"].select("id"), "id", "left_anti")
-        touched = touched.unionByName(new_segments.select(F.col("id_ref_river_fk").alias("id")))
-    else:
-        touched = touched.unionByName(t.river.select("id"))
-    touched = touched.where(F.col("id").isNotNull()).distinct()
+    fresh = run_batch(t, batch, run_ts).facts()
+    fresh["campaign_river"] = cut_lineage(fresh["campaign_river"])
+    fresh["trash_river"] = cut_lineage(fresh["trash_river"])
+    # All link rows, those of earlier batches included.
+    links = {
+        name: _replace(_strip_features(prev[name]), fresh[name], batch, FACT_TABLES[name])
+        for name in ("trajectory_point_river", "campaign_river", "trash_river")
+    }
+    touched = cut_lineage(_touched_rivers(t, prev, fresh["trajectory_point_river"], batch))
     rivers_in = t.river.join(touched, "id", "left_semi")
     seg_in = t.segment.join(touched.withColumnRenamed("id", "id_ref_river_fk"), "id_ref_river_fk", "left_semi")
     if prev["segment"] is not None:
         seg_in = seg_in.unionByName(t.segment.join(prev["segment"].select("id"), "id", "left_anti")).dropDuplicates(["id"])
     else:
         seg_in = t.segment
-    river_rows, segment_rows = dimension_metrics(
-        t.replace(river=rivers_in, segment=seg_in), snapped, facts["campaign_river"], facts["trash_river"]
-    )
-    river_tbl = _upsert(_strip_features(prev["river"]), cut_lineage(river_rows))
-    segment_tbl = _upsert(_strip_features(prev["segment"]), cut_lineage(segment_rows))
-    new_ledger, new_flags = mark_computed(ledger, flags, batch)
-    tables = with_features(t, {**facts, "river": river_tbl, "segment": segment_tbl})
-    tables[LEDGER_TABLE] = new_ledger
-    tables[FLAGS] = new_flags
-    store.write(
-        tables,
-        sort_keys={
-            "campaign_river": [F.col("id_ref_campaign_fk"), F.col("distance").desc()],
-            "trajectory_point": ["id_ref_campaign_fk", "time", "id"],
-        },
-    )
-    return batch_report(batch, store.read("trajectory_point_river"), store.read("campaign_river"), store.read("trash_river"))
+    changed_geography = t.replace(river=rivers_in, segment=seg_in)
+    river_rows, segment_rows = dimension_metrics(changed_geography, *links.values())
+    fresh |= {"river": cut_lineage(river_rows), "segment": cut_lineage(segment_rows)}
+    own = links["trash_river"].join(touched.withColumnRenamed("id", "id_ref_river_fk"), "id_ref_river_fk", "left_semi")
+    fresh = with_features(changed_geography, fresh, own)
+    fresh[LEDGER_TABLE], fresh[FLAGS] = mark_computed(ledger, flags, batch)
+
+    changed = {}
+    by_campaign = store.buckets_of(batch)
+    for name in FACT_TABLES:
+        if prev[name] is not None:
+            changed[name] = by_campaign
+            fresh[name] = _replace(store.read(name, by_campaign), fresh[name], batch, FACT_TABLES[name])
+    for name in ("river", "segment"):
+        if prev[name] is not None:
+            changed[name] = store.buckets_of(fresh[name].select("id"))
+            fresh[name] = _upsert(store.read(name, changed[name]), fresh[name])
+    if prev[LEDGER_TABLE] is not None:
+        changed[LEDGER_TABLE] = by_campaign
+    if prev[FLAGS] is not None:
+        unknown = flags.join(prev[FLAGS].select("id"), "id", "left_anti").select(F.col("id").alias("campaign_id"))
+        changed[FLAGS] = store.buckets_of(batch.unionByName(unknown))
+    store.write(fresh, SORT_KEYS, changed)
+    return batch_report(batch, *[store.read(name, by_campaign) for name in ("trajectory_point_river", "campaign_river", "trash_river")])
+
+
+def _touched_rivers(t: SurveyTables, prev: dict[str, DataFrame | None], snapped: DataFrame, batch: DataFrame) -> DataFrame:
+    """``id`` of the rivers a batch can change: matched now, matched by its campaigns before, never published, or with a new segment."""
+    touched = snapped.select(F.col("id_ref_river_fk").alias("id"))
+    if prev["trajectory_point_river"] is not None:
+        own = batch.select(F.col("campaign_id").alias("id_ref_campaign_fk"))
+        before = prev["trajectory_point_river"].join(own, "id_ref_campaign_fk", "left_semi")
+        touched = touched.unionByName(before.select(F.col("id_ref_river_fk").alias("id")))
+    if prev["river"] is None:
+        return t.river.select("id").unionByName(touched).where(F.col("id").isNotNull()).distinct()
+    # A segment that is new on a published river repeats that river's figures.
+    new_segments = t.segment.join(prev["segment"].select("id"), "id", "left_anti")
+    touched = touched.unionByName(t.river.select("id").join(prev["river"].select("id"), "id", "left_anti"))
+    return touched.unionByName(new_segments.select(F.col("id_ref_river_fk").alias("id"))).where(F.col("id").isNotNull()).distinct()
 
 
 def _strip_features(df: DataFrame | None) -> DataFrame | None:
     return None if df is None else df.drop("feature_collection")
 
 
-def with_features(t: SurveyTables, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Add the GeoJSON ``feature_collection`` column to segment, river, trash_river and campaign_river."""
+def with_features(t: SurveyTables, tables: dict[str, DataFrame], sightings: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Add the GeoJSON ``feature_collection`` column to segment, river, trash_river and campaign_river.
+
+    ``sightings`` are all assigned sightings of the rows' rivers, if ``tables`` holds only some.
+    """
     out = dict(tables)
     base = {k: _strip_features(v) for k, v in tables.items()}
-    by_type = cut_lineage(features.trash_by_type(base["trash_river"], t.trash, t.trash_type))
+    by_type = cut_lineage(features.trash_by_type(base["trash_river"] if sightings is None else sightings, t.trash, t.trash_type))
     seg_f = features.segment_features(t.segment, base["segment"], base["river"], t.river, by_type)
     riv_f = features.river_features(t.river, base["river"], by_type)
     tr_f = features.trash_features(base["trash_river"], t.trash, t.trash_type, t.campaign, t.volunteer, t.river)

@@ -1,69 +1,139 @@
 """Versioned Parquet store for the published tables and the work ledger.
 
-Parquet files cannot be updated in place, so every run writes a complete new
-version folder and then appends one row to a small ``_versions`` log.  Readers
-take the newest logged version, so a run that fails half-way changes nothing
-that readers see.  One writer at a time is assumed.
+Each table is split into buckets by the campaign, river or segment that a row
+belongs to.  Parquet files cannot be updated in place, so a run writes new
+files for the buckets that it changes and then appends one manifest, which
+names the files of every bucket: the new ones, and those of earlier versions
+for all others.  Readers take the newest manifest, so a run that fails half-way
+changes nothing that readers see.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 import time
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 _log = logging.getLogger(__name__)
 
-_LOG_SCHEMA = StructType(
-    [StructField("version", LongType()), StructField("path", StringType()), StructField("written", TimestampNTZType())]
-)
+_MANIFEST = "version long, table string, schema string, buckets int, bucket int, path string, written timestamp_ntz"
+_BUCKET = "store_bucket"
+#: The column that names a row's bucket, by table; other tables have one bucket.
+BUCKET_KEYS = {
+    "campaign": "id",
+    "campaign_river": "id_ref_campaign_fk",
+    "trajectory_point": "id_ref_campaign_fk",
+    "trajectory_point_river": "id_ref_campaign_fk",
+    "trash": "id_ref_campaign_fk",
+    "trash_river": "id_ref_campaign_fk",
+    "river": "id",
+    "segment": "id",
+    "campaign_flags": "id",
+    "ledger": "campaign_id",
+}
+
+
+@dataclass
+class StoredTable:
+    schema: StructType
+    files: dict[int, str] = field(default_factory=dict)
 
 
 class PublishedStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables under ``root``.  ``buckets`` counts when the store is new; later it keeps the number it began with."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._buckets = buckets
 
-    @property
-    def _log(self) -> str:
-        return f"{self.root}/_versions"
-
-    def latest(self) -> tuple[int, str] | None:
-        """(version number, folder) of the newest complete version, or None."""
+    def _manifest(self) -> tuple[int, int, dict[str, StoredTable]] | None:
         try:
-            row = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log).orderBy(F.col("version").desc()).first()
+            log = self.spark.read.schema(_MANIFEST).parquet(f"{self.root}/_versions")
         except AnalysisException:
             return None
-        return (row["version"], row["path"]) if row else None
-
-    def read(self, name: str) -> DataFrame | None:
-        latest = self.latest()
-        if latest is None:
+        version = log.agg(F.max("version")).first()[0]
+        if version is None:
             return None
-        try:
-            return self.spark.read.parquet(f"{latest[1]}/{name}")
-        except AnalysisException:
+        tables: dict[str, StoredTable] = {}
+        for row in (rows := log.where(F.col("version") == version).collect()):
+            table = tables.setdefault(row.table, StoredTable(StructType.fromJson(json.loads(row.schema))))
+            if row.path:
+                table.files[row.bucket] = row.path
+        return version, rows[0].buckets, tables
+
+    def latest(self) -> int | None:
+        """Number of the newest complete version, or None."""
+        manifest = self._manifest()
+        return manifest and manifest[0]
+
+    def files(self, name: str) -> dict[int, str]:
+        """The folder of each bucket of a table in the newest version."""
+        manifest = self._manifest()
+        return dict(manifest[2][name].files) if manifest and name in manifest[2] else {}
+
+    def read(self, name: str, buckets: list[int] | None = None) -> DataFrame | None:
+        """A table of the newest version, or only some of its buckets; None if it was never written."""
+        manifest = self._manifest()
+        if manifest is None or name not in manifest[2]:
             return None
+        table = manifest[2][name]
+        paths = [path for bucket, path in sorted(table.files.items()) if buckets is None or bucket in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], table.schema)
+        return self.spark.read.schema(table.schema).parquet(*paths)
+
+    def bucket(self, key: str | None) -> Column:
+        manifest = self._manifest()
+        if key is None:
+            return F.lit(0)
+        return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(manifest[1] if manifest else self._buckets)).cast("int")
+
+    def buckets_of(self, keys: DataFrame) -> list[int]:
+        """The buckets that rows with these keys (the only column) fall into."""
+        return sorted(row[0] for row in keys.select(self.bucket(keys.columns[0])).distinct().collect())
 
-    def write(self, tables: dict[str, DataFrame], sort_keys: dict[str, list] | None = None) -> str:
-        """Write all ``tables`` into a new version folder, then log it as complete."""
-        latest = self.latest()
-        version = 1 if latest is None else latest[0] + 1
-        # A name of its own for each attempt: what a failed run left behind never blocks the next one.
-        folder = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+    def write(
+        self, tables: dict[str, DataFrame], sort_keys: dict[str, list] | None = None, changed: dict[str, list[int]] | None = None
+    ) -> None:
+        """Publish a new version.
+
+        Each of ``tables`` is replaced as a whole or, if ``changed`` names some of
+        its buckets, in these alone.  All other files are carried over.
+        """
+        manifest = self._manifest()
+        stored = {} if manifest is None else manifest[2]
         for name, df in tables.items():
-            out = df
-            if sort_keys and name in sort_keys:
-                out = out.sortWithinPartitions(*sort_keys[name])
-            started = time.time()
-            out.write.mode("errorifexists").parquet(f"{folder}/{name}")
+            # A folder of its own for each attempt: what a failed run left behind never blocks the next one.
+            folder, started = f"{self.root}/{name}/{uuid.uuid4().hex[:12]}", time.time()
+            own = None if changed is None else changed.get(name)
+            out = df.withColumn(_BUCKET, self.bucket(BUCKET_KEYS.get(name)))
+            if own is not None:
+                out = out.where(F.col(_BUCKET).isin(own))
+            out = out.repartition(_BUCKET).sortWithinPartitions(_BUCKET, *(sort_keys or {}).get(name, []))
+            out.write.partitionBy(_BUCKET).parquet(folder)
+            kept = {} if own is None or name not in stored else {b: path for b, path in stored[name].files.items() if b not in own}
+            stored[name] = StoredTable(df.schema, kept | self._written(folder))
             _log.info("wrote %s in %.1fs", name, time.time() - started)
-        log = self.spark.createDataFrame([(version, folder, dt.datetime.now())], _LOG_SCHEMA)
-        log.coalesce(1).write.mode("append").parquet(self._log)
-        return folder
+        self._publish(1 if manifest is None else manifest[0] + 1, manifest[1] if manifest else self._buckets, stored)
+
+    def _written(self, folder: str) -> dict[int, str]:
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        names = [status.getPath().getName() for status in place.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(place)]
+        return {int(name.split("=")[1]): f"{folder}/{name}" for name in names if name.startswith(f"{_BUCKET}=")}
+
+    def _publish(self, version: int, buckets: int, tables: dict[str, StoredTable]) -> None:
+        rows = [
+            (version, name, table.schema.json(), buckets, bucket, path, dt.datetime.now())
+            for name, table in tables.items()
+            for bucket, path in (table.files or {None: None}).items()
+        ]
+        self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("append").parquet(f"{self.root}/_versions")

@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from litterscope.plans import legacy, refresh
-from litterscope.plans.store import PublishedStore
+from litterscope.plans.run_log import RunLog, logged_refresh
+from litterscope.plans.store import BUCKET_KEYS, PublishedStore
 from litterscope.sources.tables import load_tables
 
 
@@ -44,3 +46,45 @@ def test_nightly_log_keeps_earlier_runs_and_skips_what_depends_on_a_failure(spar
             ("named_river_metrics", "SKIPPED"): runs,
             ("distance_to_sea", "OK"): runs,
         }
+
+
+def rounded(value):
+    if isinstance(value, (list, tuple)):
+        return [rounded(v) for v in value]
+    return round(value, 5) if isinstance(value, float) else value
+
+
+def test_one_campaign_leaves_other_buckets_files_alone(spark, sf0001, tmp_path):
+    """A second run with one new campaign writes only its buckets, and ends like one run over all campaigns."""
+    t = load_tables(spark, sf0001)
+    ids = sorted(r.id for r in t.campaign.where("has_been_computed IS NULL").select("id").collect())
+    store, log = PublishedStore(spark, str(tmp_path / "store")), RunLog(spark, str(tmp_path / "log"))
+    first = t.replace(campaign=t.campaign.where(F.coalesce("id", F.lit("")) != ids[-1]))
+    logged_refresh(spark, first, store, log)
+    before = {name: store.files(name) for name in BUCKET_KEYS}
+    written = {str(f): f.stat().st_mtime_ns for f in (tmp_path / "store").rglob("*.parquet")}
+
+    class Broken(PublishedStore):
+        def _publish(self, *_):
+            raise OSError("made to fail for this test")
+
+    with pytest.raises(OSError, match="made to fail"):
+        logged_refresh(spark, t, Broken(spark, store.root), log)
+    assert {name: store.files(name) for name in BUCKET_KEYS} == before
+    logged_refresh(spark, t, store, log)
+    own = store.buckets_of(spark.createDataFrame([(ids[-1],)], "campaign_id string"))
+    for name, key in BUCKET_KEYS.items():
+        after = store.files(name)
+        if name not in ("river", "segment"):
+            assert len(own) == 1 and {b: p for b, p in after.items() if b not in own} == {b: p for b, p in before[name].items() if b not in own}
+    assert all(f.stat().st_mtime_ns == written[str(f)] for f in (tmp_path / "store").rglob("*.parquet") if str(f) in written)
+    logged_refresh(spark, t, store, log)
+    runs = [(r.run, r.status, r.n_campaigns, bool(r.reason)) for r in log.read().orderBy("run").collect()]
+    assert runs == [(1, "OK", len(ids) - 1, False), (2, "ERROR", 0, True), (3, "OK", 1, False), (4, "OK", 0, False)]
+
+    whole = PublishedStore(spark, str(tmp_path / "whole"))
+    refresh.refresh(spark, t, whole)
+    for name in BUCKET_KEYS:
+        # Features repeat the figures as text; sums of the two ways may differ in the last digits.
+        rows = [sorted(repr(rounded(r)) for r in s.read(name).drop("createdon", "feature_collection").collect()) for s in (store, whole)]
+        assert rows[0] == rows[1], name
