@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,8 @@ BANDS, ROWS = 32, 6
 STEP, TOLERANCE = 32, 1e-6
 #: Documents in one block; larger groups are compared block by block.
 BLOCK = 256
+#: Sketches in one block of a bucket.
+SKETCHES = 4096
 FACTORS = np.random.RandomState(7).randint(1, 1 << 62, BANDS * ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 MIX = np.random.RandomState(8).randint(1, 1 << 62, WIDTH).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -53,6 +56,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.minimum.reduceat(every * a, starts) >> np.uint64(20) for a in FACTORS], axis=1)
 
 
+@cache
 def least_matches(compared: int) -> int:
     """Fewest equal MinHash values of ``compared`` for which the similarity may still reach the threshold.
 
@@ -68,6 +72,29 @@ def least_matches(compared: int) -> int:
     return compared
 
 
+def first_reached(marks: np.ndarray) -> np.ndarray:
+    """For each sketch, the place of the first one that it reaches through pairs that may be similar.
+
+    A sketch is compared only with those not reached yet, so a bucket of near
+    copies takes few comparisons.
+    """
+    reached, rest = np.arange(len(marks)), np.arange(len(marks))
+    while len(rest) > 1:
+        first, rest = rest[0], rest[1:]
+        waiting = [first]
+        while waiting and len(rest):
+            row, stay = marks[waiting.pop()], np.arange(len(rest))
+            matches = np.zeros(len(rest), np.int64)
+            for done in range(0, len(row), STEP):
+                matches = matches + (marks[rest[stay], done : done + STEP] == row[done : done + STEP]).sum(axis=1)
+                near = matches >= least_matches(done + STEP)
+                stay, matches = stay[near], matches[near]
+            reached[rest[stay]] = first
+            waiting.extend(rest[stay])
+            rest = np.delete(rest, stay)
+    return reached
+
+
 def similar(sets: list[np.ndarray], allowed: np.ndarray) -> np.ndarray:
     """Which of the ``allowed`` pairs have a Jaccard similarity of at least the threshold (square, symmetric)."""
     marks = signatures(sets)
@@ -100,7 +127,7 @@ def similar(sets: list[np.ndarray], allowed: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``key``, ``content`` (equal for equal shingle sets, null without words) and the band hashes."""
+    """``key``, ``content`` (equal for equal shingle sets, null without words), the band hashes and one byte of each MinHash value."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler()
@@ -109,15 +136,16 @@ def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
                 part = batch.iloc[at : at + 100]
                 sets = [shingles(t) for t in part["text"]]
                 full = [i for i, s in enumerate(sets) if len(s)]
-                content, bands = [None] * len(sets), [None] * len(sets)
+                content, bands, kept = [None] * len(sets), [None] * len(sets), [None] * len(sets)
                 if full:
-                    marks = signatures([sets[i] for i in full]).reshape(len(full), BANDS, ROWS)
-                    hashed = ((marks * FACTORS[:ROWS]).sum(axis=2) ^ FACTORS[:BANDS]).view(np.int64)
-                    for i, row in zip(full, hashed):
+                    marks = signatures([sets[i] for i in full])
+                    hashed = ((marks.reshape(len(full), BANDS, ROWS) * FACTORS[:ROWS]).sum(axis=2) ^ FACTORS[:BANDS]).view(np.int64)
+                    for i, row, mark in zip(full, hashed, marks.astype(np.uint8)):
+                        kept[i] = mark.tobytes()
                         content[i], bands[i] = f"{len(sets[i])}-{int((sets[i] * FACTORS[0]).sum()):x}-{int(np.bitwise_xor.reduce(sets[i])):x}", row
-                yield pd.DataFrame({"key": part["key"].to_numpy(), "content": content, "bands": bands})
+                yield pd.DataFrame({"key": part["key"].to_numpy(), "content": content, "bands": bands, "marks": kept})
 
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(run, "key long, content string, bands array<long>")
+    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(run, "key long, content string, bands array<long>, marks binary")
 
 
 def least_reached(links: DataFrame) -> DataFrame:
@@ -142,17 +170,37 @@ def least_reached(links: DataFrame) -> DataFrame:
 
 
 def candidate_groups(classes: DataFrame) -> DataFrame:
-    """Classes linked through equal band hashes: ``key, group``.
+    """Classes that may be similar to another: ``key, group``.
 
-    Each bucket is tied to its least member.  A class then ties all its
-    buckets' heads to the least of them, so even a group in which every pair
-    shares a bucket has about one edge a class.
+    Classes meet in buckets of equal band hashes, where their MinHash values
+    are compared; only pairs that pass the pruning tie them.  Texts that merely
+    share some boilerplate thus stay apart and are not read again.  Buckets
+    with the same members are compared once, and large ones in blocks.
     """
     banded = classes.select("key", F.explode("bands").alias("band"))
-    heads = banded.groupBy("band").agg(F.min("key").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    own = banded.join(heads, "band").groupBy("key").agg(F.collect_set("head").alias("heads"))
-    ends = own.select(F.explode(F.array_union("heads", F.array("key"))).alias("src"), F.array_min("heads").alias("dst"))
-    found = least_reached(ends)
+    members = [F.count("*").alias("n"), F.min("key").alias("head"), F.bit_xor(F.xxhash64("key")).alias("code")]
+    buckets = banded.groupBy("band").agg(*members).where("n > 1").groupBy("n", "head", "code").agg(F.min("band").alias("band"))
+    blocks, own, other = F.ceil(F.col("n") / SKETCHES).cast("int"), F.col("own"), F.col("other")
+    shared = max(1, classes.count() // 1024)
+    jobs = (
+        banded.join(buckets.select("band", blocks.alias("blocks")), "band")
+        .withColumn("own", F.pmod(F.xxhash64("key", "band"), F.col("blocks")).cast("int"))
+        .select("key", "band", "blocks", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .where("blocks = 1 OR own <> other")
+        .select("key", "band", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), "blocks")
+        .withColumn("job", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("band"), F.lit(shared))).otherwise(F.col("band")))
+    )
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["band", "key"])
+        keys, bands = rows["key"].to_numpy(), rows["band"].to_numpy()
+        marks = np.frombuffer(b"".join(rows["marks"]), np.uint8).reshape(len(rows), -1)
+        starts = np.flatnonzero(np.append(True, bands[1:] != bands[:-1]))
+        heads = np.concatenate([keys[a + first_reached(marks[a:b])] for a, b in zip(starts, np.append(starts[1:], len(rows)))])
+        return pd.DataFrame({"src": keys, "dst": heads})[keys != heads]
+
+    compared = jobs.join(classes.select("key", "marks"), "key").groupBy("job", "low", "high")
+    found = least_reached(compared.applyInPandas(run, "src long, dst long"))
     return found.union(found.select("label", "label").distinct()).toDF("key", "group")
 
 
@@ -205,8 +253,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ship_package(docs.sparkSession)
     sketched = stored(sketch(docs, key, text), "shingle-sketches")
     content = F.coalesce("content", F.concat(F.lit("empty "), F.col("key").cast("string")))
-    rows = sketched.select("key", content.alias("content"), "bands").where("key IS NOT NULL")
-    classes = stored(rows.groupBy("content").agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "shingle-classes")
+    rows = sketched.select("key", content.alias("content"), "bands", "marks").where("key IS NOT NULL")
+    classes = stored(rows.groupBy("content").agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("marks").alias("marks")), "shingle-classes")
     groups = candidate_groups(classes.where("bands IS NOT NULL"))
     members = groups.join(classes.select("key", "copies"), "key")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))

@@ -77,7 +77,17 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_equal_brute_force(spark):
+def test_texts_that_share_boilerplate_are_no_candidates(spark):
+    rng = random.Random(4)
+    notice = " ".join(f"n{i}" for i in range(70))
+    texts = [notice + " " + " ".join(f"w{rng.randint(0, 9999)}" for _ in range(50)) for _ in range(300)]
+    sketches = ngram_join.sketch(rows(spark, texts + texts[:1]), "doc_id", "text").cache()
+    in_buckets = sketches.select(F.explode("bands").alias("band")).groupBy("band").count().where("count > 2")
+    assert in_buckets.count() > 0
+    assert sorted(map(tuple, ngram_join.candidate_groups(sketches).collect())) == [(0, 0), (300, 0)]
+
+
+def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     rng = random.Random(3)
     texts = [None, "", "!!", "one two", "One, two!"]
     for _ in range(6):
@@ -93,11 +103,9 @@ def test_near_duplicates_equal_brute_force(spark):
     for _ in label:
         label = [min([label[i], *(label[j] for j in near[i])]) for i in range(len(label))]
     docs = rows(spark, texts)
-    block, ngram_join.BLOCK = ngram_join.BLOCK, 16
-    try:
-        got = sorted(map(tuple, ngram_join.near_duplicates(docs).collect()))
-    finally:
-        ngram_join.BLOCK = block
+    monkeypatch.setattr(ngram_join, "BLOCK", 16)
+    monkeypatch.setattr(ngram_join, "SKETCHES", 20)
+    got = sorted(map(tuple, ngram_join.near_duplicates(docs).collect()))
     assert got == [(i, label[i], len(near[i])) for i in range(len(texts))]
     assert ngram_join.near_duplicates(docs.limit(0)).count() == 0
 
