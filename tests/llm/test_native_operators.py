@@ -1,13 +1,16 @@
-"""Sharding, exact duplicates and quality rules against plain Python on small made-up rows."""
+"""Sharding, url filters, exact duplicates and quality rules against plain Python on small made-up rows."""
 
 import hashlib
+import math
+import random
 import re
+import struct
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from litterscope.llm import exact_dedup, quality_rules, sharding
+from litterscope.llm import exact_dedup, quality_rules, sharding, url_filters
 
 # Made up for these tests: nulls, empty texts, repeated rows, ties and a long text.
 TEXTS = [None, "", "A b", "a B", "Ä b", "ä b", "x", "x", "one two three " * 40 + "\nend\nend", "a " * 60, "w x y z\n\n \nw"]
@@ -38,6 +41,37 @@ def test_weights(spark):
     assert abs(share[1] - 0.75) < 0.02
 
 
+def test_shards_equal_one_draw_after_another(spark):
+    from xxhash import xxh64_intdigest
+
+    weights, keys = [1.0, 2.5, 0.5, 1.0], [*range(-50, 450), 2**62]
+
+    def shard(key):
+        draws = [xxh64_intdigest(struct.pack("<q", key), xxh64_intdigest(struct.pack("<i", i), 42)) >> 11 for i in range(len(weights))]
+        return max(range(len(weights)), key=lambda i: -weights[i] / math.log((draws[i] + 0.5) / 2**53))
+
+    rows = spark.createDataFrame([(k,) for k in keys], "k long").select("k", sharding.rendezvous_shard(F.col("k"), weights).alias("s"))
+    assert {r.k: r.s for r in rows.collect()} == {k: shard(k) for k in keys}
+
+
+def test_url_index_finds_what_every_rule_in_turn_finds(spark):
+    rng, rules = random.Random(8), [*url_filters.SITES, *url_filters.PATTERNS, *url_filters.HOSTS]
+    names = sorted({t.strip("*") for r in rules for t in r.tokens} | {"river", "www", "example", "casinos", "bestpoker", "education", "filter", "viagras"})
+    urls = []
+    for _ in range(3000):
+        host = rng.choice(".-.").join(rng.choices(names, k=rng.randint(1, 3))) + rng.choice([".com", ".net", ".org", ".com:80"])
+        urls.append(f"https://{host}" + rng.choice(["", "/", "/en/", "/es/x", "/" + "/".join(rng.choices(names, k=2)) + "/"]) + rng.choice(["", "?ads/", "#x"]))
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    seen = Counter()
+    for r in url_filters.judge_urls(pages).collect():
+        place = re.match(r"[^?#]*", urls[r.page_id].split("://", 1)[1])[0]
+        hits = [(rule.tier, len(rule.name), rule.name, rule.verdict) for rule in rules if re.search(rule.pattern, place)]
+        tier, _, name, verdict = max(hits, default=(0, 0, None, "allow"))
+        assert (r.verdict, r.rule, r.pattern) == (verdict, name if tier else None, None if tier else name), urls[r.page_id]
+        seen[tier, verdict] += 1
+    assert min(seen[1, "allow"], seen[1, "block"], seen[0, "allow"], seen[0, "block"]) > 0
+
+
 def test_exact_duplicates(docs):
     lower = str.maketrans(exact_dedup.UPPER, exact_dedup.LOWER)
     rows = [(r.doc_id, (r.text or "").translate(lower)) for r in docs.collect()]
