@@ -131,6 +131,52 @@ def nearest_targets(
     return out.withColumn("distance", F.sqrt("d2")).select(*out_cols)
 
 
+def nearest_points(points: DataFrame, targets: DataFrame, *, pid: str, tid: Sequence[str], k: int = 1, cell: float = 500.0) -> DataFrame:
+    """Exact ``k`` nearest of the target points ``tid + [ax, ay]`` for every point ``pid, px, py``.
+
+    Targets are counted in cells of ``cell`` metres, and those in coarser ones,
+    four times as wide each.  From the coarsest level down, a point keeps the
+    cells that may hold one of its ``k`` nearest: the counts of the cells that
+    lie wholly within some distance bound it, and what begins beyond is left
+    out.  Only targets in the cells kept at the finest level are measured, so a
+    point far from all targets meets a few of them too.  Ties go to the lowest
+    ``tid``.  Returns ``pid + tid + [distance, rank]``, fewer than ``k`` rows
+    where there are fewer targets; points without a position are absent.
+    """
+    box = targets.agg(F.min("ax"), F.min("ay"), F.greatest(F.max("ax") - F.min("ax"), F.max("ay") - F.min("ay"))).first()
+    left, low, span = (v or 0.0 for v in box)
+    placed = targets.select(*tid, "ax", "ay", F.floor((F.col("ax") - left) / cell).alias("gx"), F.floor((F.col("ay") - low) / cell).alias("gy"))
+    counts = [cut_lineage(placed.groupBy("gx", "gy").agg(F.count("*").alias("n")))]
+    while cell * 4 ** (len(counts) - 1) <= span:
+        wider = counts[-1].groupBy(F.shiftright("gx", 2).alias("gx"), F.shiftright("gy", 2).alias("gy"))
+        counts.append(wider.agg(F.sum("n").alias("n")))
+
+    own = Window.partitionBy(pid)
+    kept = points.where("px IS NOT NULL AND py IS NOT NULL").select(pid, "px", "py", F.lit(0).cast("long").alias("ux"), F.lit(0).cast("long").alias("uy"))
+    for level in reversed(range(len(counts))):
+        size = cell * 4**level
+        x, y = F.col("px") - left - F.col("gx") * size, F.col("py") - low - F.col("gy") * size
+        near = [F.greatest(-v, v - size, F.lit(0.0)) for v in (x, y)]
+        far = [F.greatest(F.abs(v), F.abs(v - size)) for v in (x, y)]
+        inner = counts[level].select("*", F.shiftright("gx", 2).alias("ux"), F.shiftright("gy", 2).alias("uy"))
+        if len(counts) - level <= 5:
+            # The coarsest level has one cell and each next one at most 16 times as many, so these have 65,536 at most.
+            inner = F.broadcast(inner)
+        cells = kept.join(inner, ["ux", "uy"]).select(
+            pid, "px", "py", "gx", "gy", "n", F.hypot(*near).alias("near"), F.hypot(*far).alias("far")
+        )
+        within = cells.withColumn("within", F.sum("n").over(own.orderBy("far")))
+        bound = F.min(F.when(F.col("within") >= k, F.col("far"))).over(own)
+        # A millimetre covers rounding at the borders of cells.
+        kept = within.withColumn("bound", bound).where("bound IS NULL OR near <= bound + 0.001").select(
+            pid, "px", "py", F.col("gx").alias("ux"), F.col("gy").alias("uy")
+        )
+    measured = kept.join(placed.withColumnsRenamed({"gx": "ux", "gy": "uy"}), ["ux", "uy"])
+    dx, dy = F.col("px") - F.col("ax"), F.col("py") - F.col("ay")
+    ranked = measured.withColumn("d2", dx * dx + dy * dy).withColumn("rank", F.row_number().over(own.orderBy("d2", *tid)))
+    return ranked.where(F.col("rank") <= k).select(pid, *tid, F.sqrt("d2").alias("distance"), "rank")
+
+
 def point_in_polygons(
     points: DataFrame,
     polygons: DataFrame,

@@ -1,7 +1,7 @@
 import math
 import random
 
-from litterscope.operators.spatial import nearest_targets
+from litterscope.operators.spatial import nearest_points, nearest_targets
 
 
 def _brute(points, edges, k):
@@ -40,3 +40,23 @@ def test_widening_grid_equals_brute_force(spark):
         got3.setdefault(r.id, []).append((r.rank, r.tid))
     for pid, cands in want.items():
         assert [t for _, t in sorted(got3[pid])] == [c[1] for c in cands]
+
+
+def test_count_pyramid_finds_the_nearest_points(spark):
+    """Crowded, lone and far targets, ties and points without a position."""
+    rnd = random.Random(6)
+    crowd = [(rnd.gauss(9000, 40), rnd.gauss(4000, 40)) for _ in range(300)]
+    spots = sorted({*crowd, *((rnd.uniform(-5e5, 9e5), rnd.uniform(0, 3e4)) for _ in range(60)), (0.0, 100.0), (0.0, -100.0), (100.0, 0.0)})
+    points = [(i, rnd.uniform(-6e5, 1e6), rnd.uniform(-2e5, 2e5)) for i in range(80)] + [(80, 0.0, 0.0), (81, *crowd[0]), (82, None, 1.0)]
+    near = spark.createDataFrame(points, "id long, px double, py double")
+    targets = spark.createDataFrame([(i, *s) for i, s in enumerate(spots)], "tid long, ax double, ay double")
+    for k in (1, 5, 400):
+        want = _brute(points[:-1], [(i, x, y, x, y) for i, (x, y) in enumerate(spots)], k)
+        found = {}
+        for r in sorted(nearest_points(near, targets, pid="id", tid=["tid"], k=k).collect()):
+            found.setdefault(r.id, {})[r.rank] = (r.tid, r.distance)
+        assert found.keys() == want.keys()
+        for i, rows in want.items():
+            assert [found[i][rank + 1][0] for rank in range(len(rows))] == [t for _, t in rows] and len(found[i]) == len(rows)
+            assert all(math.isclose(found[i][rank + 1][1] ** 2, d2, rel_tol=1e-9, abs_tol=1e-9) for rank, (d2, _) in enumerate(rows))
+    assert nearest_points(near, targets.limit(0), pid="id", tid=["tid"]).count() == 0
