@@ -16,10 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litterscope.functions.geometry import explode_edges, point
+from litterscope.functions.outlines import trace_outlines
+from litterscope.session import ship_package
 
 _EMPTY_LO = 1e300
 _EMPTY_HI = -1e300
@@ -182,9 +185,11 @@ def monitored_length(
 def monitored_area(tracks: DataFrame, key: str, radius_m: float = 200.0, strip_m: float = 10.0) -> DataFrame:
     """Per ``key``: the ground within ``radius_m`` of any of its tracks (column ``the_geom``).
 
-    The area is dissolved into disjoint rectangles ``strip_m`` high, each as wide
-    as the buffers at its middle, so overlapping tracks count once.  Returns
-    ``key, the_geom_monitored`` (a polygon column) and ``area_m2``.
+    The buffers are measured in strips ``strip_m`` high, each as wide as at its
+    middle and merged within the strip, so overlapping tracks count once.  The
+    strips' outlines are then joined into closed rings.  Returns ``key,
+    the_geom_monitored`` (parts that share no border, each its outer ring and
+    then its holes) and ``area_m2``.
     """
     r, h = F.lit(float(radius_m)), F.lit(float(strip_m))
     edges = explode_edges(tracks.select(key, "the_geom"), "the_geom", [key]).dropDuplicates([key, "ax", "ay", "bx", "by"])
@@ -198,13 +203,18 @@ def monitored_area(tracks: DataFrame, key: str, radius_m: float = 200.0, strip_m
     covered = with_covered_interval(across, radius_m).where("lo <= hi").select(
         key, "strip", (F.col("ax") + F.col("lo") * span).alias("lo"), (F.col("ax") + F.col("hi") * span).alias("hi")
     )
-    merged = _merge_islands(covered, [key, "strip"]).groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("strip", "lo", "hi"))).alias("_r"), F.sum((F.col("hi") - F.col("lo")) * h).alias("area_m2")
-    )
-
-    def rectangle(s: Column) -> Column:
-        bottom, top = s["strip"] * h, (s["strip"] + 1) * h
-        corners = [(s["lo"], bottom), (s["hi"], bottom), (s["hi"], top), (s["lo"], top), (s["lo"], bottom)]
-        return F.array(F.array(*[point(x, y) for x, y in corners]))
-
-    return merged.select(key, F.transform("_r", rectangle).alias("the_geom_monitored"), "area_m2")
+    islands = _merge_islands(covered, [key, "strip"])
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["strip", "lo"])
+        rings = trace_outlines(rows["strip"].to_numpy(), rows["lo"].to_numpy(), rows["hi"].to_numpy())
+        rings["ys"] = [ys * strip_m for ys in rings["ys"]]
+        return rings.assign(area=rings["area"] * strip_m, key=rows[key].iloc[0])
+
+    ship_package(tracks.sparkSession)
+    kind = islands.schema[key].dataType.simpleString()
+    rings = islands.groupBy(key).applyInPandas(run, f"key {kind}, part long, area double, xs array<double>, ys array<double>")
+    ring = F.struct((-F.col("area")).alias("order"), F.zip_with("xs", "ys", point).alias("ring"))
+    parts = rings.groupBy("key", "part").agg(F.sort_array(F.collect_list(ring))["ring"].alias("rings"), F.sum("area").alias("area"))
+    whole = parts.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("part", "rings")))["rings"].alias("the_geom_monitored"), F.sum("area").alias("area_m2"))
+    return whole.withColumnRenamed("key", key)

@@ -59,8 +59,11 @@ def test_monitored_area_is_dissolved(spark):
     disc = math.pi * 200**2
     assert math.isclose(got[1].area_m2, disc, rel_tol=2e-3) and math.isclose(got[2].area_m2, disc + 400_000, rel_tol=1e-3)
 
+    assert [len(got[k].the_geom_monitored) for k in (1, 2)] == [1, 1] and len(got[2].the_geom_monitored[0]) == 1
+
     def inside(x, y):
-        return sum(s[0][0].x <= x < s[0][1].x and s[0][0].y <= y < s[0][2].y for s in got[2].the_geom_monitored)
+        ring = got[2].the_geom_monitored[0][0]
+        return sum((a.y > y) != (b.y > y) and a.x > x for a, b in zip(ring, ring[1:])) % 2
 
     assert [inside(500, 190), inside(-140, 130), inside(1195, 2)] == [1, 1, 1]
     assert [inside(500, 211), inside(-160, 150), inside(1211, 2)] == [0, 0, 0]
