@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from litterscope.functions.joins import cut_lineage
 from litterscope.operators import features
+from litterscope.operators.coverage import monitored_area
 from litterscope.plans.pipeline import DEFAULT_RUN_TS, FACT_TABLES, batch_report, dimension_metrics, run_batch
 from litterscope.plans.store import PublishedStore
 from litterscope.schemas import LEDGER
@@ -125,6 +126,8 @@ def refresh(
         seg_in = t.segment
     changed_geography = t.replace(river=rivers_in, segment=seg_in)
     river_rows, segment_rows = dimension_metrics(changed_geography, *links.values())
+    surveyed = links["campaign_river"].select(F.col("id_ref_river_fk").alias("id"), "the_geom").join(touched, "id", "left_semi")
+    river_rows = river_rows.join(monitored_area(surveyed, "id").select("id", "the_geom_monitored"), "id", "left")
     fresh |= {"river": cut_lineage(river_rows), "segment": cut_lineage(segment_rows)}
     own = links["trash_river"].join(touched.withColumnRenamed("id", "id_ref_river_fk"), "id_ref_river_fk", "left_semi")
     fresh = with_features(changed_geography, fresh, own)

@@ -84,6 +84,8 @@ def test_one_campaign_leaves_other_buckets_files_alone(spark, sf0001, tmp_path):
 
     whole = PublishedStore(spark, str(tmp_path / "whole"))
     refresh.refresh(spark, t, whole)
+    ground = whole.read("river").where("(distance_monitored IS NULL) <> (the_geom_monitored IS NULL)")
+    assert ground.count() == 0 and whole.read("river").where("the_geom_monitored IS NOT NULL").count() > 0
     for name in BUCKET_KEYS:
         # Features repeat the figures as text; sums of the two ways may differ in the last digits.
         rows = [sorted(repr(rounded(r)) for r in s.read(name).drop("createdon", "feature_collection").collect()) for s in (store, whole)]
