@@ -89,6 +89,12 @@ def campaign_summary(
     return out.drop("createdon").withColumnRenamed("_createdon", "createdon").select(*CAMPAIGN_COLUMNS)
 
 
+def with_media(summary: DataFrame, campaign: DataFrame) -> DataFrame:
+    """Add the straight distance from start to end, and where each campaign's media are kept."""
+    apart = F.hypot(F.col("end_x") - F.col("start_x"), F.col("end_y") - F.col("start_y"))
+    return summary.withColumn("distance_start_end", apart).join(campaign.select("id", "container_url", "blob_name"), "id", "left")
+
+
 def top_campaigns_by_density(summary: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` campaigns with the highest litter per kilometre travelled (ties: lowest id)."""
     ranked = summary.where(F.col("trash_per_km").isNotNull()).select(

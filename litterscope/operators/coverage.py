@@ -122,17 +122,21 @@ def monitored_length(
     radius_m: float = 200.0,
     cell: float | None = None,
     salt: int = 16,
+    line: str | None = None,
 ) -> DataFrame:
     """Per ``key``: length of its line within ``radius_m`` of any of its tracks.
 
     ``lines``: ``key, the_geom`` (the river or segment); ``tracks``: ``key,
     track_id, the_geom`` (survey lines on that key).  Keys without tracks are
-    absent; keys with tracks get a length (possibly 0).
+    absent; keys with tracks get a length (possibly 0).  If several lines share
+    a key and its tracks, ``line`` names the column that tells them apart, and
+    the lengths are per ``line``.
     """
+    own = [key] if line is None else [key, line]
     r = float(radius_m)
     cell = float(cell or max(4 * r, 500.0))
     c = F.lit(cell)
-    ledges = explode_edges(lines.select(key, "the_geom"), "the_geom", [key]).where(
+    ledges = explode_edges(lines.select(*own, "the_geom"), "the_geom", own).where(
         (F.col("ax") != F.col("bx")) | (F.col("ay") != F.col("by"))
     )
     ledges = ledges.withColumn("eid", F.struct("part", "edge")).withColumn(
@@ -170,15 +174,17 @@ def monitored_length(
         (F.col("gx") == F.greatest("lx0", "tx0")) & (F.col("gy") == F.greatest("ly0", "ty0"))
     )
     iv = with_covered_interval(pairs, r).select(
-        key, "eid", "elen", "lo", "hi", (F.abs(F.xxhash64("cx", "cy", "dx", "dy")) % salt).alias("_salt")
+        *own, "eid", "elen", "lo", "hi", (F.abs(F.xxhash64("cx", "cy", "dx", "dy")) % salt).alias("_salt")
     )
     iv = iv.where(F.col("lo") <= F.col("hi"))
-    islands = _merge_islands(iv, [key, "eid", "elen", "_salt"])
-    per_edge = _union_length(islands, [key, "eid", "elen"])
-    covered = per_edge.groupBy(key).agg(F.sum(F.col("covered_t") * F.col("elen")).alias("distance_monitored"))
-    keys_with_tracks = tracks.select(key).distinct()
-    return keys_with_tracks.join(covered, key, "left").select(
-        key, F.coalesce("distance_monitored", F.lit(0.0)).alias("distance_monitored")
+    islands = _merge_islands(iv, [*own, "eid", "elen", "_salt"])
+    per_edge = _union_length(islands, [*own, "eid", "elen"])
+    covered = per_edge.groupBy(own[-1]).agg(F.sum(F.col("covered_t") * F.col("elen")).alias("distance_monitored"))
+    surveyed = tracks.select(key).distinct()
+    if line is not None:
+        surveyed = lines.select(*own).join(surveyed, key, "left_semi").select(line).distinct()
+    return surveyed.join(covered, own[-1], "left").select(
+        own[-1], F.coalesce("distance_monitored", F.lit(0.0)).alias("distance_monitored")
     )
 
 

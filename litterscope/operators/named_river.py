@@ -48,10 +48,8 @@ def named_river_metrics(tracks: DataFrame, projected_trash: DataFrame, river: Da
     """Per river whose name has a track: length within ``radius_m`` of those tracks, sightings and density."""
     rivers = river.where(F.col("name").isNotNull()).select(F.col("id").alias("river_id"), F.col("name").alias("river_name"), "the_geom")
     with_tracks = rivers.join(tracks.select("river_name").distinct(), "river_name", "left_semi")
-    per_river = with_tracks.select("river_id", "river_name").join(
-        tracks.select("river_name", F.col("campaign_id").alias("track_id"), "the_geom"), "river_name"
-    )
-    covered = monitored_length(with_tracks.select("river_id", "the_geom"), per_river.select("river_id", "track_id", "the_geom"), "river_id", radius_m)
+    named = tracks.select("river_name", F.col("campaign_id").alias("track_id"), "the_geom")
+    covered = monitored_length(with_tracks, named, "river_name", radius_m, line="river_id")
     counts = projected_trash.groupBy("river_name").agg(F.countDistinct("id").alias("count_trash"))
     out = with_tracks.select("river_id", "river_name").join(covered, "river_id", "left").join(counts, "river_name", "left")
     return out.withColumn("trash_per_km", litter_density("count_trash", "distance_monitored")).select(

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litterscope.functions.geometry import line_length
-from litterscope.operators import admin, campaigns, coverage, features, matching, staging, tracks, trends
+from litterscope.functions.joins import written
+from litterscope.operators import admin, campaigns, coverage, delivery, features, hotspots, matching, staging, tracks, trends
 from litterscope.operators.spatial import point_in_polygons
 from litterscope.plans import refresh as rf
 from litterscope.plans.pipeline import DEFAULT_RUN_TS
@@ -439,6 +440,58 @@ def unique_litter_items(spark: SparkSession, root: str) -> DataFrame:
     return trends.litter_items(read_table(spark, root, "trash"))
 
 
+def calibrate_camera_models(spark: SparkSession, root: str) -> DataFrame:
+    """The confidence from which each camera model counts as much litter as people do."""
+    links = [_published(spark, root, name, "recompute") for name in ("campaign_river", "trash_river")]
+    return trends.camera_thresholds(*links, read_table(spark, root, "campaign"), read_table(spark, root, "trash"))
+
+
+def litter_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """The places where litter gathers, whatever river or segment they lie on."""
+    return hotspots.hotspots(read_table(spark, root, "trash"))
+
+
+def litter_map_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Surveys and sightings per web map tile at zoom levels 4 to 14."""
+    return hotspots.map_tiles(read_table(spark, root, "trajectory_point"), read_table(spark, root, "trash"))
+
+
+# ---------------------------------------------------------------- delivered rows
+
+
+def quarantine_survey_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Set unusable fixes and sightings aside; one row per id and reason.
+
+    Writes ``out/clean``, a data folder with each sound row once, and
+    ``out/quarantine`` with the other rows and their reasons.
+    """
+    out = out or scratch_path(spark, "delivery")
+    t = load_tables(spark, root)
+    checked = {
+        "trajectory_point": delivery.checked_fixes(t.trajectory_point, t.campaign, t.country),
+        "trash": delivery.checked_sightings(t.trash, t.campaign, t.country),
+    }
+    found = []
+    for name, rows in checked.items():
+        rows = written(rows, f"checked-{name}")
+        rows.where(F.size("reasons") == 0).drop("reasons").write.parquet(f"{out}/clean/{name}.parquet")
+        rows.where(F.size("reasons") > 0).write.parquet(f"{out}/quarantine/{name}.parquet")
+        aside = spark.read.schema(rows.schema).parquet(f"{out}/quarantine/{name}.parquet")
+        found.append(aside.select(F.lit(name).alias("table_name"), "id", F.explode("reasons").alias("reason")))
+    return found[0].unionByName(found[1])
+
+
+def locate_sightings_by_time(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Positions of sightings delivered without one, from the fixes around their time.
+
+    Writes all sightings to ``out``, with the positions found and marked as derived.
+    """
+    trash = read_table(spark, root, "trash")
+    found = written(delivery.positions_by_time(trash, read_table(spark, root, "trajectory_point")), "derived-positions")
+    delivery.with_derived_positions(trash, found).write.parquet(out or scratch_path(spark, "located-trash"))
+    return found
+
+
 # ---------------------------------------------------------------- administrative reports
 
 

@@ -71,8 +71,11 @@ def nightly_refresh(spark: SparkSession, root: str, since: dt.datetime, departme
     step("trajectory_point", lambda: fixes)
     step(
         "campaign",
-        lambda: campaigns.campaign_summary(
-            t.campaign, t.trajectory_point, spark.read.parquet(f"{run}/trajectory_point"), t.trash, batch, DEFAULT_RUN_TS
+        lambda: campaigns.with_media(
+            campaigns.campaign_summary(
+                t.campaign, t.trajectory_point, spark.read.parquet(f"{run}/trajectory_point"), t.trash, batch, DEFAULT_RUN_TS
+            ),
+            t.campaign,
         ),
         "trajectory_point",
     )

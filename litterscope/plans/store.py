@@ -55,12 +55,12 @@ class PublishedStore:
         self.root = root.rstrip("/")
         self._buckets = buckets
 
-    def _manifest(self) -> tuple[int, int, dict[str, StoredTable]] | None:
+    def _manifest(self, version: int | None = None) -> tuple[int, int, dict[str, StoredTable]] | None:
         try:
             log = self.spark.read.schema(_MANIFEST).parquet(f"{self.root}/_versions")
         except AnalysisException:
             return None
-        version = log.agg(F.max("version")).first()[0]
+        version = version or log.agg(F.max("version")).first()[0]
         if version is None:
             return None
         tables: dict[str, StoredTable] = {}
@@ -75,14 +75,14 @@ class PublishedStore:
         manifest = self._manifest()
         return manifest and manifest[0]
 
-    def files(self, name: str) -> dict[int, str]:
-        """The folder of each bucket of a table in the newest version."""
-        manifest = self._manifest()
+    def files(self, name: str, version: int | None = None) -> dict[int, str]:
+        """The folder of each bucket of a table in the newest version or an earlier one."""
+        manifest = self._manifest(version)
         return dict(manifest[2][name].files) if manifest and name in manifest[2] else {}
 
-    def read(self, name: str, buckets: list[int] | None = None) -> DataFrame | None:
-        """A table of the newest version, or only some of its buckets; None if it was never written."""
-        manifest = self._manifest()
+    def read(self, name: str, buckets: list[int] | None = None, version: int | None = None) -> DataFrame | None:
+        """A table of the newest version or an earlier one, or only some of its buckets; None if it was never written."""
+        manifest = self._manifest(version)
         if manifest is None or name not in manifest[2]:
             return None
         table = manifest[2][name]
