@@ -92,7 +92,9 @@ def with_covered_interval(pairs: DataFrame, r: float) -> DataFrame:
     parts = [("_lc", "_hc"), ("_ld", "_hd"), ("_lr", "_hr")]
     lo = F.least(*[F.when(col(l) <= col(h), col(l)).otherwise(_EMPTY_LO) for l, h in parts])
     hi = F.greatest(*[F.when(col(l) <= col(h), col(h)).otherwise(_EMPTY_HI) for l, h in parts])
-    df = df.withColumn("lo", F.greatest(lo, F.lit(0.0))).withColumn("hi", F.least(hi, F.lit(1.0)))
+    # Filters on ``lo`` must not move below these columns: each would then repeat all of the above many
+    # times over, which no longer compiles.  Spark leaves them above an expression that depends on the row's number.
+    df = df.withColumn("lo", F.when(F.monotonically_increasing_id() >= 0, F.greatest(lo, F.lit(0.0)))).withColumn("hi", F.least(hi, F.lit(1.0)))
     return df.drop(*[c for c in df.columns if c.startswith("_") and c not in pairs.columns])
 
 

@@ -82,7 +82,8 @@ def run_batch(t: SurveyTables, batch: DataFrame, run_ts: dt.datetime, materialis
 
 def dimension_metrics(t: SurveyTables, snapped: DataFrame, campaign_river: DataFrame, trash_river: DataFrame):
     """(river, segment) metrics of every river and segment from complete link tables."""
-    rivers = metrics.river_metrics(t.river, snapped, campaign_river, trash_river)
+    # Segments repeat their river's figures, so these are computed once for both.
+    rivers = cut_lineage(metrics.river_metrics(t.river, snapped, campaign_river, trash_river))
     segments = metrics.segment_metrics(t.segment, snapped, trash_river, rivers)
     return rivers, segments
 
