@@ -22,7 +22,11 @@ from litterscope.sources.tables import load_tables
 from litterscope.streaming.batches import BatchFolders, run_available, stream_table
 
 
-def refresh_stream(spark: SparkSession, root: str, work: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+def refresh_stream(spark: SparkSession, root: str, work: str, run_ts: dt.datetime = DEFAULT_RUN_TS, files_per_batch: int = 100) -> DataFrame:
+    """Publish every new campaign of the stream; one report row per campaign, however often its row is delivered.
+
+    Up to ``files_per_batch`` new files share a refresh, so a backlog doesn't cost one each.
+    """
     t = load_tables(spark, root)
     store = PublishedStore(spark, f"{work}/store")
     reports = BatchFolders(spark, f"{work}/reports")
@@ -36,11 +40,12 @@ def refresh_stream(spark: SparkSession, root: str, work: str, run_ts: dt.datetim
         report = batch_report(ids, store.read("trajectory_point_river"), store.read("campaign_river"), store.read("trash_river"))
         reports.write(batch_id, report)
 
-    run_available(stream_table(spark, root, "campaign"), handle, f"{work}/checkpoint")
+    run_available(stream_table(spark, root, "campaign", files_per_batch), handle, f"{work}/checkpoint")
     out = reports.read()
     if out is None:
         return spark.createDataFrame([], "campaign_id string, river_id bigint, snapped_fixes bigint, assigned_sightings bigint")
-    return out.drop("batch")
+    # A campaign delivered again is reported again; its last report counts.
+    return out.groupBy("campaign_id").agg(F.max_by(F.struct("river_id", "snapped_fixes", "assigned_sightings"), "batch").alias("r")).select("campaign_id", "r.*")
 
 
 def campaign_refresh_stream(spark: SparkSession, root: str) -> DataFrame:

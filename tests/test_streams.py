@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from litterscope.operators.admin import admin_labels
 from litterscope.operators.staging import published_fixes
 from litterscope.sources.tables import load_tables, read_table
-from litterscope.streaming import fixes, sightings
+from litterscope.streaming import fixes, refresh_stream, sightings
 
 
 @pytest.fixture
@@ -55,3 +55,24 @@ def test_late_fixes_change_their_successors(spark, sf0001, arriving, tmp_path):
     for r in rows:
         for value, right in zip(r, wanted[r.id]):
             assert value == (pytest.approx(right) if isinstance(right, float) else right)
+
+
+def test_refresh_stream_reports_each_campaign_once(spark, sf0001, arriving, tmp_path, monkeypatch):
+    """Stopped after the first files and started again for the rest; a third start finds nothing new.
+
+    The refresh itself is replaced by one that puts every campaign on river 7.
+    """
+    runs = []
+
+    def publish(spark, t, store, run_ts, arrived):
+        runs.append({r.campaign_id for r in arrived.collect()})
+        rows = arrived.select(F.col("campaign_id").alias("id_ref_campaign_fk"), F.lit(7).cast("long").alias("id_ref_river_fk"))
+        store.write({name: rows for name in ("trajectory_point_river", "campaign_river", "trash_river")})
+
+    monkeypatch.setattr(refresh_stream.rf, "refresh", publish)
+    for part in (0, 2, None):
+        root = root if part is None else arriving("campaign", part)
+        rows = refresh_stream.refresh_stream(spark, root, str(tmp_path / "refresh")).collect()
+    waiting = {r.id for r in read_table(spark, sf0001, "campaign").where("has_been_computed IS NULL").collect()}
+    assert len(runs) == 2 and runs[0] | runs[1] == waiting
+    assert sorted(map(tuple, rows)) == sorted((id, 7, 1, 1) for id in waiting)
