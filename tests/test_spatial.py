@@ -1,6 +1,7 @@
 import math
 import random
 
+from litterscope.operators import spatial
 from litterscope.operators.spatial import nearest_points, nearest_targets
 
 
@@ -60,3 +61,25 @@ def test_count_pyramid_finds_the_nearest_points(spark):
             assert [found[i][rank + 1][0] for rank in range(len(rows))] == [t for _, t in rows] and len(found[i]) == len(rows)
             assert all(math.isclose(found[i][rank + 1][1] ** 2, d2, rel_tol=1e-9, abs_tol=1e-9) for rank, (d2, _) in enumerate(rows))
     assert nearest_points(near, targets.limit(0), pid="id", tid=["tid"]).count() == 0
+
+
+def test_far_points_are_measured_against_few_targets(spark, monkeypatch):
+    """Positions with swapped coordinates lie far from every river; they must not meet all of them."""
+    rnd, pairs = random.Random(7), []
+    edges = [(i, x, y, x + 200, y + 90) for i, (x, y) in enumerate((rnd.uniform(0, 6e4), rnd.uniform(0, 6e4)) for _ in range(1500))]
+    points = [(i, rnd.choice([-1, 1]) * rnd.uniform(1e6, 3e6), rnd.uniform(-3e6, 3e6)) for i in range(60)]
+    measure = spatial.with_closest
+
+    def counted(met, *columns):
+        pairs.append(met.where("ax IS NOT NULL").count())
+        return measure(met, *columns)
+
+    monkeypatch.setattr(spatial, "with_closest", counted)
+    near = nearest_targets(
+        spark.createDataFrame(points, "id long, px double, py double"),
+        spark.createDataFrame(edges, "tid long, ax double, ay double, bx double, by double"),
+        pid=["id"],
+        tid=["tid"],
+    )
+    assert {r.id: r.tid for r in near.collect()} == {i: best[0][1] for i, best in _brute(points, edges, 1).items()}
+    assert sum(pairs) < len(points) * len(edges) / 10
