@@ -18,11 +18,16 @@ from litterscope.schemas import RAW_TABLES
 from litterscope.session import configure
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` (a file or a folder of files) as a stream, in file order."""
+def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Read ``<root>/<name>.parquet`` (a file or a folder of files) as a stream, in file order.
+
+    A micro-batch takes up to ``files_per_trigger`` new files or, without it, as many as hold about a gigabyte,
+    so a backlog of small files doesn't cost a micro-batch each.
+    """
     configure(spark)
     path = os.path.join(root, f"{name}.parquet")
-    reader = spark.readStream.schema(RAW_TABLES[name]).option("maxFilesPerTrigger", files_per_trigger)
+    limit = ("maxBytesPerTrigger", 1 << 30) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(RAW_TABLES[name]).option(*limit)
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
         return reader.parquet(path)

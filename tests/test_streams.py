@@ -45,6 +45,14 @@ def test_sightings_stream_equals_batch(spark, sf0001, arriving, tmp_path):
     assert sorted(labels.collect(), key=lambda r: r.id) == sorted(wanted.collect(), key=lambda r: r.id)
 
 
+@pytest.mark.parametrize("stream, sink", [(sightings.campaign_count_stream, "counts")])
+def test_a_backlog_of_files_shares_a_micro_batch(spark, sf0001, arriving, tmp_path, stream, sink):
+    for part in (0, 1, 2):
+        root = arriving("trash", part)
+    stream(spark, root, str(tmp_path / "work"))
+    assert len(list((tmp_path / "work" / sink).glob("batch=*"))) == 1
+
+
 def test_late_fixes_change_their_successors(spark, sf0001, arriving, tmp_path):
     for part in (0, 2):
         got = fixes.fix_metrics_stream(spark, arriving("trajectory_point", part), str(tmp_path / "fixes"))
