@@ -45,7 +45,7 @@ def test_sightings_stream_equals_batch(spark, sf0001, arriving, tmp_path):
     assert sorted(labels.collect(), key=lambda r: r.id) == sorted(wanted.collect(), key=lambda r: r.id)
 
 
-@pytest.mark.parametrize("stream, sink", [(sightings.campaign_count_stream, "counts"), (sightings.label_stream, "labels")])
+@pytest.mark.parametrize("stream, sink", [(sightings.campaign_count_stream, "counts"), (sightings.label_stream, "labels"), (sightings.daily_count_stream, "sightings")])
 def test_a_backlog_of_files_shares_a_micro_batch(spark, sf0001, arriving, tmp_path, stream, sink):
     for part in (0, 1, 2):
         root = arriving("trash", part)
