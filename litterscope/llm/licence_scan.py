@@ -121,26 +121,33 @@ def train(spark: SparkSession) -> tuple[PipelineModel, list[str], float]:
 
 
 def passages(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Lines with a cue, and as ``whole`` the passages of several lines that hold a cue; ``passage_no`` is a passage's first line."""
+    """Every line and, as ``whole``, every passage of several lines; ``passage_no`` is a passage's first line.
+
+    ``cue`` tells whether it has the wording of notices.
+    """
     mark = lambda line, at: F.when(line.rlike(r"[\p{L}\p{N}]"), F.concat(at.cast("string"), F.lit("\x01"), line)).otherwise("")
     lines = F.transform(F.split(F.translate(text, "\x01", " "), "\n"), mark)  # each with its number, blank ones empty
-    parts = F.filter(F.split(F.array_join(lines, "\n"), PASSAGE_END), lambda part: part.rlike(CUE))
+    parts = F.filter(F.split(F.array_join(lines, "\n"), PASSAGE_END), lambda part: part.contains("\x01"))
     number = lambda part: F.substring_index(part, "\x01", 1).cast("int")
-    entry = lambda part, whole: F.struct(
-        number(part).alias("paragraph_no"), F.lit(whole).alias("whole"), F.regexp_replace(part, r"(?m)^\d+\x01", "").alias("paragraph")
+    found = docs.select(key, F.col(text).rlike(CUE).alias("_worded"), F.explode(parts).alias("part"))
+    single = F.transform(F.filter(F.split("part", "\n"), lambda line: line != ""), lambda line: F.struct(line.alias("marked"), F.lit(False).alias("whole")))
+    several = F.when(F.col("part").contains("\n"), F.array(F.struct(F.col("part").alias("marked"), F.lit(True).alias("whole"))))
+    entries = found.select(key, "_worded", number(F.col("part")).alias("passage_no"), F.inline(F.when(several.isNull(), single).otherwise(F.concat(single, several))))
+    return entries.select(
+        key,
+        "passage_no",
+        number(F.col("marked")).alias("paragraph_no"),
+        "whole",
+        F.regexp_replace("marked", r"(?m)^\d+\x01", "").alias("paragraph"),
+        (F.col("_worded") & F.col("marked").rlike(CUE)).alias("cue"),
     )
-    single = F.transform(F.filter(F.split("part", "\n"), lambda line: line.rlike(CUE)), lambda line: entry(line, False))
-    several = F.when(F.col("part").contains("\n"), F.array(entry(F.col("part"), True))).otherwise(F.slice(F.array(entry(F.col("part"), True)), 1, 0))
-    found = docs.where(F.col(text).rlike(CUE)).select(key, F.explode(parts).alias("part"))
-    return found.select(key, number(F.col("part")).alias("passage_no"), F.inline(F.concat(single, several)))
-
-
 
 
 def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document with ``licences``: an entry per line or passage that looks like a notice.
 
-    Only text with the wording of notices is classified.  A notice wrapped over
+    Every line and passage is classified.  Those that name no family are
+    reported only if they have the wording of notices.  A notice wrapped over
     several lines is judged as a whole, at its first line, unless one of its
     lines names a family by itself.  ``family`` is ``unknown`` where the
     probability is too low or no template of the family confirms it.  Null and
@@ -148,28 +155,29 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """
     spark = docs.sparkSession
     model, labels, least = train(spark)
-    found = stored(passages(docs, key, text), "licence-paragraphs")
     scores = vector_to_array("probability")
-    scored = model.transform(found.select("paragraph").distinct()).select(
-        "paragraph",
+    scored = model.transform(passages(docs, key, text)).select(
+        key, "passage_no", "paragraph_no", "whole", "paragraph", "cue",
         F.array_max(scores).alias("probability"),
         F.element_at(F.array(*map(F.lit, labels)), F.col("prediction").cast("int") + 1).alias("guess"),
     )
+    found = stored(scored.where((F.col("guess") != "unknown") & (F.col("probability") >= least) | F.col("cue")), "licence-paragraphs")
     known = spark.createDataFrame(templates(), "guess string, template string").select("guess", words("template").alias("_template"))
     compared = (
-        scored.join(F.broadcast(known), "guess", "left")
+        found.select("paragraph", "guess", "probability").distinct().join(F.broadcast(known), "guess", "left")
         .withColumn("_own", words("paragraph"))
         .groupBy("paragraph", "guess", "probability")
         .agg(F.coalesce(F.max(F.size(F.array_intersect("_own", "_template")) / F.size("_template")), F.lit(0.0)).alias("overlap"))
     )
     sure = (F.col("probability") >= least) & (F.col("overlap") >= LEAST_OVERLAP)
     named = compared.withColumn("family", F.when(sure, F.col("guess")).otherwise("unknown"))
-    judged = found.join(named, "paragraph").groupBy(key, "passage_no").agg(
+    judged = found.drop("guess", "probability").join(named, "paragraph").groupBy(key, "passage_no").agg(
         F.max("whole").alias("several"),
         F.max(~F.col("whole") & (F.col("family") != "unknown")).alias("by_line"),
-        F.collect_list(F.struct("paragraph_no", "family", "probability", "overlap", "whole")).alias("entries"),
+        F.collect_list(F.struct("paragraph_no", "family", "probability", "overlap", "whole", "cue")).alias("entries"),
     )
-    kept = F.filter("entries", lambda x: x["whole"] == (F.col("several") & ~F.col("by_line")))
+    reported = lambda x: x["cue"] | (x["family"] != "unknown")
+    kept = F.filter("entries", lambda x: (x["whole"] == (F.col("several") & ~F.col("by_line"))) & reported(x))
     entries = judged.select(key, F.inline(kept)).groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct("paragraph_no", "family", "probability", "overlap"))).alias("licences")
     )

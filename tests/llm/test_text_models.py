@@ -258,3 +258,9 @@ def test_licence_texts_over_several_lines(spark):
     ]
     got = {r.doc_id: [(x.paragraph_no, x.family) for x in r.licences] for r in licence_scan.scan_licences(rows(spark, texts)).collect()}
     assert got == {0: [(2, "bsd")], 1: [(0, "mit")], 2: [(2, "gpl")], 3: [(0, "unknown")]}
+
+
+def test_notices_without_the_usual_wording(spark):
+    texts = ["Released under the GNU GPL v3.", "The river was calm.\n\nDistributed under the GNU GPL v3.\nMany thanks.", "An ordinary day."]
+    got = {r.doc_id: [(x.paragraph_no, x.family) for x in r.licences] for r in licence_scan.scan_licences(rows(spark, texts)).collect()}
+    assert got == {0: [(0, "gpl")], 1: [(2, "gpl")], 2: []}
