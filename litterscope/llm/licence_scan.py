@@ -158,7 +158,9 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     scores = vector_to_array("probability")
     scored = model.transform(passages(docs, key, text)).select(
         key, "passage_no", "paragraph_no", "whole", "paragraph", "cue",
-        F.array_max(scores).alias("probability"),
+        # The filter must not move below the model, which would then run once for each column it asks for.
+        # Spark leaves it above an expression that depends on the row's number.
+        F.when(F.monotonically_increasing_id() >= 0, F.array_max(scores)).alias("probability"),
         F.element_at(F.array(*map(F.lit, labels)), F.col("prediction").cast("int") + 1).alias("guess"),
     )
     found = stored(scored.where((F.col("guess") != "unknown") & (F.col("probability") >= least) | F.col("cue")), "licence-paragraphs")
