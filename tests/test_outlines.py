@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from litterscope.functions.outlines import trace_outlines
+from litterscope.functions.outlines import covered_strips, trace_outlines
 
 
 def crossings(rings, x, y):
@@ -39,3 +39,19 @@ def test_rings_enclose_exactly_the_covered_cells():
             ]
             length = sum(b - a for a, b, _ in sides)
             assert length == np.abs(np.diff(np.pad(cells, ((1, 1), (0, 0))).astype(int), axis=0)).sum()
+
+
+def test_covered_strips_hold_the_ground_near_the_edges():
+    rng = np.random.default_rng(8)
+    own = np.repeat([0, 1, 2], 6)
+    a, b = rng.integers(0, 60, (2, 18, 2)).astype(float)
+    b[3], b[4, 1], b[5, 0] = a[3], a[4, 1], a[5, 0]
+    found = [r for part in covered_strips(own, *a.T, *b.T, 9.0, 2.0, at_once=40) for r in zip(*part)]
+    for group in range(3):
+        p, q = a[own == group], b[own == group]
+        for strip in range(-6, 36):
+            for x in np.arange(-12.3, 75.0, 1.7):
+                y, v = strip * 2.0 + 1.0, q - p
+                t = np.clip(((x - p[:, 0]) * v[:, 0] + (y - p[:, 1]) * v[:, 1]) / np.maximum((v**2).sum(1), 1e-9), 0, 1)
+                near = np.hypot(*(p + t[:, None] * v - [x, y]).T).min() <= 9.0
+                assert near == any(g == group and s == strip and lo <= x <= hi for g, s, lo, hi in found)
