@@ -55,3 +55,11 @@ def test_covered_strips_hold_the_ground_near_the_edges():
                 t = np.clip(((x - p[:, 0]) * v[:, 0] + (y - p[:, 1]) * v[:, 1]) / np.maximum((v**2).sum(1), 1e-9), 0, 1)
                 near = np.hypot(*(p + t[:, None] * v - [x, y]).T).min() <= 9.0
                 assert near == any(g == group and s == strip and lo <= x <= hi for g, s, lo, hi in found)
+
+
+def test_ground_around_a_single_position_is_one_disc():
+    at = np.array([5.0])
+    (_, strip, lo, hi), = covered_strips(np.array([0]), at, at, at, at, 200.0, 10.0)
+    rings = trace_outlines(strip, lo, hi)
+    assert len(rings) == 1
+    assert abs(rings["area"][0] * 10.0 - np.pi * 200.0**2) < 1000.0
