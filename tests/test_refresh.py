@@ -1,6 +1,7 @@
 """Refresh and nightly job on the smallest survey, run twice."""
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,20 @@ from litterscope.plans.store import BUCKET_KEYS, PublishedStore
 from litterscope.sources.tables import load_tables
 
 
+def test_store_writes_tables_side_by_side(spark, tmp_path, monkeypatch):
+    """Each table waits until the other is being written too."""
+    both, listed = threading.Barrier(2, timeout=60), PublishedStore._written
+
+    def met(self, folder):
+        both.wait()
+        return listed(self, folder)
+
+    monkeypatch.setattr(PublishedStore, "_written", met)
+    store = PublishedStore(spark, str(tmp_path / "store"))
+    store.write({name: spark.range(rows).select(F.col("id")) for name, rows in (("river", 3), ("segment", 5))})
+    assert (store.read("river").count(), store.read("segment").count()) == (3, 5)
+
+
 def test_new_segment_repeats_its_rivers_figures(spark, sf0001, tmp_path):
     """A segment added to a river that the second batch doesn't touch gets that river's published figures."""
     full = load_tables(spark, sf0001)
