@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litterscope.llm.common import documents, stored
@@ -77,8 +78,11 @@ CUE = "(?i)" + "|".join(
         "free software", "source code form", "copy of the mpl", r"provided [\w ]*\bas is\b", "without warrant", "endorse or promote products",
     )
 )
+#: Each of these wordings holds one of these or matches the pattern below; looking for them takes far less time.
+CUE_PARTS = ("licen", "copyright", "reserved", "commons", "granted", "redistribution", "software", "source", "mpl", "provided", "warrant", "endorse")
+CUE_CC = r"(?i)cc(0|[\W\d]+by)"
 #: Where a notice may end: at blank lines, or at a line's end that also ends a sentence.
-PASSAGE_END = r"^\n+|(?<=[.!?:][^\p{L}\p{N}\n]{0,3})\n+|\n{2,}|\n$"
+PASSAGE_END = r"(?=\n)(?:^\n+|(?<=[.!?:][^\p{L}\p{N}\n]{0,3})\n+|\n{2,}|\n$)"
 #: A family is named only if so much of one of its templates' words occurs.
 LEAST_OVERLAP = 0.6
 
@@ -88,7 +92,7 @@ def templates() -> list[tuple[str, str]]:
     return named + [("reserved", text) for text in RESERVED] + [(f, text) for f, texts in TEXTS.items() for text in texts]
 
 
-def words(text: str) -> F.Column:
+def words(text: str) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != ""))
 
 
@@ -126,10 +130,14 @@ def passages(docs: DataFrame, key: str, text: str) -> DataFrame:
     ``cue`` tells whether it has the wording of notices.
     """
     mark = lambda line, at: F.when(line.rlike(r"[\p{L}\p{N}]"), F.concat(at.cast("string"), F.lit("\x01"), line)).otherwise("")
-    lines = F.transform(F.split(F.translate(text, "\x01", " "), "\n"), mark)  # each with its number, blank ones empty
+    lines = F.transform(F.split(F.replace(text, F.lit("\x01"), F.lit(" ")), "\n"), mark)  # each with its number, blank ones empty
     parts = F.filter(F.split(F.array_join(lines, "\n"), PASSAGE_END), lambda part: part.contains("\x01"))
     number = lambda part: F.substring_index(part, "\x01", 1).cast("int")
-    found = docs.select(key, F.col(text).rlike(CUE).alias("_worded"), F.explode(parts).alias("part"))
+    # In one select with explode, Spark would search the whole text again for each of its parts.
+    lower = docs.select(key, text, F.lower(text).alias("_lower"))
+    may = reduce(Column.__or__, [F.col("_lower").contains(part) for part in CUE_PARTS]) | F.col(text).rlike(CUE_CC)
+    worded = lower.select(key, text, (may & F.col(text).rlike(CUE)).alias("_worded"))
+    found = worded.select(key, "_worded", F.explode(parts).alias("part"))
     single = F.transform(F.filter(F.split("part", "\n"), lambda line: line != ""), lambda line: F.struct(line.alias("marked"), F.lit(False).alias("whole")))
     several = F.when(F.col("part").contains("\n"), F.array(F.struct(F.col("part").alias("marked"), F.lit(True).alias("whole"))))
     entries = found.select(key, "_worded", number(F.col("part")).alias("passage_no"), F.inline(F.when(several.isNull(), single).otherwise(F.concat(single, several))))
@@ -138,7 +146,7 @@ def passages(docs: DataFrame, key: str, text: str) -> DataFrame:
         "passage_no",
         number(F.col("marked")).alias("paragraph_no"),
         "whole",
-        F.regexp_replace("marked", r"(?m)^\d+\x01", "").alias("paragraph"),
+        F.when(F.col("whole"), F.regexp_replace("marked", r"(?m)^\d+\x01", "")).otherwise(F.substring_index("marked", "\x01", -1)).alias("paragraph"),
         (F.col("_worded") & F.col("marked").rlike(CUE)).alias("cue"),
     )
 
@@ -166,8 +174,8 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     found = stored(scored.where((F.col("guess") != "unknown") & (F.col("probability") >= least) | F.col("cue")), "licence-paragraphs")
     known = spark.createDataFrame(templates(), "guess string, template string").select("guess", words("template").alias("_template"))
     compared = (
-        found.select("paragraph", "guess", "probability").distinct().join(F.broadcast(known), "guess", "left")
-        .withColumn("_own", words("paragraph"))
+        found.select("paragraph", "guess", "probability").distinct().withColumn("_own", words("paragraph"))
+        .join(F.broadcast(known), "guess", "left")
         .groupBy("paragraph", "guess", "probability")
         .agg(F.coalesce(F.max(F.size(F.array_intersect("_own", "_template")) / F.size("_template")), F.lit(0.0)).alias("overlap"))
     )

@@ -264,3 +264,18 @@ def test_notices_without_the_usual_wording(spark):
     texts = ["Released under the GNU GPL v3.", "The river was calm.\n\nDistributed under the GNU GPL v3.\nMany thanks.", "An ordinary day."]
     got = {r.doc_id: [(x.paragraph_no, x.family) for x in r.licences] for r in licence_scan.scan_licences(rows(spark, texts)).collect()}
     assert got == {0: [(0, "gpl")], 1: [(2, "gpl")], 2: []}
+
+
+def test_notice_wording_is_searched_once_a_text(spark):
+    plan = licence_scan.passages(rows(spark, ["A line.\nAnother line."]), "doc_id", "text")._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.partition("Generate explode")
+    assert "AS _worded" in below and "AS _worded" not in above
+
+
+def test_every_wording_of_notices_is_found(spark):
+    wordings = [
+        "LICENSE", "licence", "copyright", "rights\n# reserved", "Creative Commons", "cc0", "CC BY", "cc 4 by", "hereby granted", "redistribution and use", "Redistributions of source",
+        "redistributions in binary", "Free Software", "source code form", "copy of the MPL", "provided by them as is", "without warranty", "endorse or promote products",
+    ]
+    found = licence_scan.passages(rows(spark, [f"A day, {wording}!" for wording in wordings] + ["An accident by night."]), "doc_id", "text")
+    assert {r.doc_id for r in found.where("cue").collect()} == set(range(len(wordings)))
